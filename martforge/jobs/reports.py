@@ -13,7 +13,9 @@ from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import GEO_ZIP
 from martforge.sources.schemas import NATURAL_KEYS, RAW_SCHEMAS
 
-ZERO_MONEY = F.lit(0).cast("decimal(22,2)")
+
+def _zero_money() -> F.Column:
+    return F.lit(0).cast("decimal(22,2)")
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -31,7 +33,7 @@ def _payments_per_order(payments: DataFrame) -> DataFrame:
 
 
 def _sum_paid(name: str) -> F.Column:
-    return F.coalesce(F.sum("__paid"), ZERO_MONEY).cast("decimal(22,2)").alias(name)
+    return F.coalesce(F.sum("__paid"), _zero_money()).cast("decimal(22,2)").alias(name)
 
 
 def monthly_order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     per_type = clean["payments"].groupBy("payment_type_id").agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_distinct("order_id").alias("orders"),
-        F.coalesce(F.sum("payment_value"), ZERO_MONEY).cast("decimal(22,2)").alias("total_value"),
+        F.coalesce(F.sum("payment_value"), _zero_money()).cast("decimal(22,2)").alias("total_value"),
         F.avg("payment_installments").cast("double").alias("mean_installments"))
     labels = clean["payment_types"].select(F.col("id").alias("__id"), "payment_type")
     return (per_type.join(F.broadcast(labels), F.col("payment_type_id") == F.col("__id"), "left")
