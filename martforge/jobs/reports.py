@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.ids import strip_quotes
 from martforge.jobs.common import cleaned, raw, raw_all
+from martforge.operators.membership import mark_members
 from martforge.operators.sketches import LG_NOMINAL_ENTRIES, heavy_hitters
 from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import GEO_ZIP
@@ -185,10 +186,9 @@ def zip_city_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer state: customers whose zip is NULL or unknown to geolocation."""
     customers = raw(spark, source_dir, "shop_customers")
-    zips = (raw(spark, source_dir, "shop_geolocation").select(F.col(GEO_ZIP).alias("__zip"))
-            .where(F.col("__zip").isNotNull()).distinct().withColumn("__hit", F.lit(True)))
-    marked = customers.join(zips, F.col("customer_zip_code_prefix") == F.col("__zip"), "left")
-    missing = F.col("__hit").isNull()
+    marked = mark_members(customers, raw(spark, source_dir, "shop_geolocation"),
+                          "customer_zip_code_prefix", GEO_ZIP)
+    missing = ~F.col("__hit")
     return marked.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(missing).alias("missing"),

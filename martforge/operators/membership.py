@@ -33,6 +33,31 @@ def matching(df: DataFrame, other: DataFrame, key: str, other_key: str) -> DataF
     return df.join(_parent_keys(other, other_key), F.col(key) == F.col("__pk"), "left_semi")
 
 
+# NULL keys never match, but a hash-partitioned join would still send them all to one
+# task; they are spread over this many extra partitions by a hash of the whole row.
+NULL_KEY_SPREAD = 64
+
+
+def mark_members(child: DataFrame, parent: DataFrame, key: str, parent_key: str,
+                 flag: str = "__hit") -> DataFrame:
+    """``child`` plus a boolean ``flag``: does its key equal some non-NULL parent key?
+
+    One left join against the distinct parent keys (so child rows are never multiplied).
+    The join also matches on a salt that is 0 for every parent key and for non-NULL child
+    keys, and spreads NULL child keys over ``NULL_KEY_SPREAD`` partitions.
+    """
+    keys = (_parent_keys(parent, parent_key).distinct()
+            .select("__pk", F.lit(0).alias("__ps"), F.lit(True).alias("__m")))
+    row_hash = F.xxhash64(*[F.col(c) for c in child.columns])
+    salted = child.withColumn(
+        "__cs", F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(NULL_KEY_SPREAD)) + 1)
+        .otherwise(F.lit(0)))
+    joined = salted.join(keys, (F.col(key) == F.col("__pk")) & (F.col("__cs") == F.col("__ps")),
+                         "left")
+    return joined.select(*[F.col(c) for c in child.columns],
+                         F.col("__m").isNotNull().alias(flag))
+
+
 def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str,
             null_aware: bool = True) -> DataFrame:
     """Rows of ``child`` whose key is ``NOT IN`` the parent keys; repeats are kept.
@@ -40,11 +65,12 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str,
     With ``null_aware=False`` this is ``NOT EXISTS``: rows with no equal parent key,
     NULL keys included, whatever the parent holds.
     """
-    anti = child.join(_parent_keys(parent, parent_key), F.col(key) == F.col("__pk"), "left_anti")
-    if not null_aware:
-        return anti
-    is_empty, has_null = set_summary(parent, parent_key)
-    return anti.where(is_empty | (F.col(key).isNotNull() & ~has_null))
+    marked = mark_members(child, parent, key, parent_key)
+    missing = ~F.col("__hit")
+    if null_aware:
+        is_empty, has_null = set_summary(parent, parent_key)
+        missing = missing & (is_empty | (F.col(key).isNotNull() & ~has_null))
+    return marked.where(missing).drop("__hit")
 
 
 def delete_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str,
@@ -52,19 +78,15 @@ def delete_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: st
     """``DELETE FROM child WHERE key NOT IN (SELECT parent_key FROM parent)``.
 
     Rows go only where ``NOT IN`` is TRUE: a NULL key survives unless the parent is empty,
-    and a NULL among the parent keys keeps every row. NULL child keys never enter the
-    join, so they cannot pile up in one task.
+    and a NULL among the parent keys keeps every row. With ``null_aware=False`` only rows
+    with a matching parent key stay.
     """
-    if not null_aware:
-        return child.join(_parent_keys(parent, parent_key), F.col(key) == F.col("__pk"), "left_semi")
-    is_empty, has_null = set_summary(parent, parent_key)
-    keys = _parent_keys(parent, parent_key).distinct().withColumn("__hit", F.lit(True))
-    present = (child.where(F.col(key).isNotNull())
-               .join(keys, F.col(key) == F.col("__pk"), "left")
-               .where(F.col("__hit").isNotNull() | has_null)
-               .drop("__pk", "__hit"))
-    absent = child.where(F.col(key).isNull() & ~is_empty)
-    return present.unionByName(absent)
+    marked = mark_members(child, parent, key, parent_key)
+    keep = F.col("__hit")
+    if null_aware:
+        is_empty, has_null = set_summary(parent, parent_key)
+        keep = keep | has_null | (F.col(key).isNull() & ~is_empty)
+    return marked.where(keep).drop("__hit")
 
 
 def backfill_rows(child: DataFrame, parent: DataFrame, column_map: Mapping[str, str],

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions.ids import strip_quotes
-from martforge.operators.membership import set_summary
+from martforge.operators.membership import delete_orphans
 from martforge.plans.cleaning import ITEM_GROUP_KEYS, clean_orders
 
 
@@ -70,15 +70,7 @@ def stream_orphan_reviews(reviews: DataFrame, orders: DataFrame, sink: str, chec
     and reads its one-row NULL summary, so SQL's NULL rules hold per review.
     """
     stripped = strip_quotes(reviews, ["order_id"])
-    is_empty, has_null = set_summary(orders, "order_id")
-    keys = (orders.select(F.col("order_id").alias("__pk")).where(F.col("__pk").isNotNull())
-            .distinct().withColumn("__hit", F.lit(True)))
-    present = (stripped.where(F.col("order_id").isNotNull())
-               .join(keys, F.col("order_id") == F.col("__pk"), "left")
-               .where(F.col("__hit").isNotNull() | has_null)
-               .drop("__pk", "__hit"))
-    absent = stripped.where(F.col("order_id").isNull() & ~is_empty)
-    _append_files(present.unionByName(absent), sink, checkpoint)
+    _append_files(delete_orphans(stripped, orders, "order_id", "order_id"), sink, checkpoint)
 
 
 def stream_collapse_items(items: DataFrame, update_log: str, checkpoint: str) -> None:

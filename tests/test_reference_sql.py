@@ -16,3 +16,10 @@ for module in (cleaning, audits, warehouse, reports):
 def test_matches_reference(spark, sf001, name):
     cols, rows = duck(sf001, reference_sql(name))
     assert_same_bag(JOBS[name](spark, sf001), cols, rows)
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_matches_reference_on_odd_rows(spark, odd_dir, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    cols, rows = duck(odd_dir, reference_sql(name))
+    assert_same_bag(JOBS[name](spark, odd_dir), cols, rows)
