@@ -10,6 +10,7 @@ from martforge.functions.ids import strip_quotes
 from martforge.jobs.common import cleaned, raw, raw_all
 from martforge.operators.membership import mark_members
 from martforge.operators.sketches import LG_NOMINAL_ENTRIES, heavy_hitters
+from martforge.plans import cleaning as plan
 from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import GEO_ZIP
 from martforge.sources.schemas import NATURAL_KEYS, RAW_SCHEMAS
@@ -196,18 +197,26 @@ def customer_zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows entering and leaving each cleaning step, in order, per table."""
+    """Rows entering and leaving each cleaning step, in order, per table.
+
+    Review steps are counted in one pass over the deduplicated reviews; the geolocation
+    steps count checkpointed intermediate tables; the one-step tables count their input
+    and output.
+    """
     clean = cleaned(spark, source_dir)
-    parts = []
-    for table, steps in clean.steps.items():
+    raw_tables = clean.raw
+    parts = [plan.review_step_counts(raw_tables["shop_reviews"], clean["orders"])
+             .select(F.lit("reviews").alias("table_name"), "*")]
+    for table in ("orders", "items", "geolocation", "translation"):
         previous = clean.inputs[table]
-        for i, (step, df) in enumerate(steps, start=1):
+        for i, (step, df) in enumerate(clean.steps[table], start=1):
             n_out = df.agg(F.count(F.lit(1))).scalar()
             parts.append(previous.agg(F.count(F.lit(1)).alias("rows_in")).select(
                 F.lit(table).alias("table_name"), F.lit(step).alias("step"),
-                F.lit(i).cast("int").alias("step_no"), "rows_in", n_out.alias("rows_out")))
+                F.lit(i).alias("step_no"), "rows_in", n_out.alias("rows_out")))
             previous = df
-    return _union(parts)
+    return _union(parts).select("table_name", "step", F.col("step_no").cast("int"), "rows_in",
+                                "rows_out")
 
 
 # The references between raw tables: (child table, child column, parent table, parent column).

@@ -14,17 +14,17 @@ The order of steps matters in four places and is kept here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.functions.dates import ANSWER_TIME_JUNK, CREATION_DATE_JUNK
-from martforge.functions.ids import strip_quotes
+from martforge.functions.dates import ANSWER_TIME_JUNK, CREATION_DATE_JUNK, matches_any
+from martforge.functions.ids import blank_expr, strip_quotes
 from martforge.functions.labels import (PAYMENT_CODES, PAYMENT_LOOKUP_ROWS, STATUS_CODES,
                                         STATUS_LOOKUP_ROWS, encode_expr, label_is)
 from martforge.operators.grouping import collapse, dedupe
 from martforge.operators.membership import (append_rows, backfill_rows, delete_orphans,
-                                            reconcile)
-from martforge.operators.rows import delete_matching, delete_where, drop_missing
+                                            mark_members, reconcile, set_summary)
+from martforge.operators.rows import delete_matching, delete_where
 from martforge.session import ensure_checkpoint_dir
 from martforge.sources.tables import drop_columns, lookup_table
 
@@ -86,17 +86,61 @@ def purge_bad_answer_timestamps(reviews: DataFrame) -> DataFrame:
     return delete_matching(reviews, "review_answer_timestamp", ANSWER_TIME_JUNK)
 
 
+REVIEW_STEP_NAMES = ("dedupe_reviews", "drop_missing_keys", "purge_bad_creation_dates",
+                     "purge_bad_answer_timestamps", "delete_orphan_reviews")
+
+
+def review_keys_present() -> Column:
+    """TRUE when both the review ID and the order ID are present (not blank)."""
+    return ~(blank_expr("review_id") | blank_expr("order_id"))
+
+
+def creation_date_ok() -> Column:
+    """TRUE unless the creation-date text fails a junk test (NULL text passes)."""
+    return ~F.coalesce(matches_any("review_creation_date", CREATION_DATE_JUNK), F.lit(False))
+
+
+def answer_time_ok() -> Column:
+    """TRUE unless the answer-time text fails a junk test (NULL text passes)."""
+    return ~F.coalesce(matches_any("review_answer_timestamp", ANSWER_TIME_JUNK), F.lit(False))
+
+
 def review_steps(reviews: DataFrame, clean_orders_df: DataFrame) -> list[tuple[str, DataFrame]]:
     """The review cleaner as named steps, each the output of the one before."""
     stripped = strip_quotes(reviews, ["order_id"])
     deduped = dedupe(stripped, ["review_id"])
-    present = drop_missing(deduped, ["review_id", "order_id"])
-    created = purge_bad_creation_dates(present)
-    answered = purge_bad_answer_timestamps(created)
+    present = deduped.where(review_keys_present())
+    created = present.where(creation_date_ok())
+    answered = created.where(answer_time_ok())
     kept = delete_orphans(answered, clean_orders_df, "order_id", "order_id")
-    return [("dedupe_reviews", deduped), ("drop_missing_keys", present),
-            ("purge_bad_creation_dates", created), ("purge_bad_answer_timestamps", answered),
-            ("delete_orphan_reviews", kept)]
+    return list(zip(REVIEW_STEP_NAMES, [deduped, present, created, answered, kept]))
+
+
+def review_step_counts(reviews: DataFrame, clean_orders_df: DataFrame) -> DataFrame:
+    """Rows in and out of every review step, from one pass over the deduplicated reviews.
+
+    Each deduplicated review is tagged with whether it passes each later step (the steps
+    only delete, so a row survives step k when it passes steps 1..k), and one aggregate
+    counts the survivors of every step.
+    """
+    stripped = strip_quotes(reviews, ["order_id"])
+    deduped = dedupe(stripped, ["review_id"])
+    flags = deduped.select("order_id", review_keys_present().alias("__k"),
+                           creation_date_ok().alias("__c"), answer_time_ok().alias("__a"))
+    marked = mark_members(flags, clean_orders_df, "order_id", "order_id")
+    is_empty, has_null = set_summary(clean_orders_df, "order_id")
+    kept = F.col("__hit") | has_null | (F.col("order_id").isNull() & ~is_empty)
+    k, c, a = F.col("__k"), F.col("__c"), F.col("__a")
+    outs = marked.agg(F.count(F.lit(1)).alias("o1"), F.count_if(k).alias("o2"),
+                      F.count_if(k & c).alias("o3"), F.count_if(k & c & a).alias("o4"),
+                      F.count_if(k & c & a & kept).alias("o5"))
+    n_in = stripped.agg(F.count(F.lit(1))).scalar()
+    names = REVIEW_STEP_NAMES
+    ins = [n_in, F.col("o1"), F.col("o2"), F.col("o3"), F.col("o4")]
+    entries = [F.struct(F.lit(name).alias("step"), F.lit(i + 1).alias("step_no"),
+                        ins[i].alias("rows_in"), F.col(f"o{i + 1}").alias("rows_out"))
+               for i, name in enumerate(names)]
+    return outs.select(F.inline(F.array(*entries)))
 
 
 def clean_reviews(reviews: DataFrame, clean_orders_df: DataFrame) -> DataFrame:
