@@ -317,3 +317,18 @@ def parse_review_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.select("review_id", "order_id",
                           parse_datetime_text("review_creation_date").alias("review_creation_ts"),
                           parse_datetime_text("review_answer_timestamp").alias("review_answer_ts"))
+
+
+def lookup_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-status and payment-type lookups, each row with the number of cleaned
+    rows that carry its code (codes without a lookup row are not listed)."""
+    clean = cleaned(spark, source_dir)
+    parts = []
+    for lookup, label, table, code in (("order_status_types", "status_type", "orders", "order_status_id"),
+                                       ("payment_types", "payment_type", "payments", "payment_type_id")):
+        used = clean[table].groupBy(F.col(code).alias("__code")).agg(F.count(F.lit(1)).alias("rows"))
+        rows = (F.broadcast(clean[lookup]).join(used, F.col("id") == F.col("__code"), "left")
+                .select(F.lit(lookup).alias("lookup"), "id", F.col(label).alias("label"),
+                        F.coalesce(F.col("rows"), F.lit(0)).alias("rows")))
+        parts.append(rows)
+    return parts[0].unionByName(parts[1])

@@ -342,3 +342,49 @@ def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> Dat
         F.theta_sketch_estimate(F.theta_sketch_agg(F.col("customer_unique_id"), LG_NOMINAL_ENTRIES))
         .cast("double").alias("approx_buyers"))
     return counts
+
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: delivered orders, how many reached the carrier after the seller's
+    shipping limit or the customer after the promised date, and the mean carrier delay.
+
+    An order counts once per seller; the seller's limit in an order is the latest
+    shipping limit among its item rows. Delays are whole calendar days (negative is early).
+    """
+    clean = cleaned(spark, source_dir)
+    limits = (clean["items"].where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+              .groupBy("seller_id", F.col("order_id").alias("__oid"))
+              .agg(F.max("shipping_limit_date").alias("__limit")))
+    delivered = (clean["orders"]
+                 .where((F.col("order_status_id") == 7) & F.col("order_delivered_carrier_date").isNotNull())
+                 .select("order_id", "order_delivered_carrier_date", "order_delivered_customer_date",
+                         "order_estimated_delivery_date").distinct())
+    joined = limits.join(delivered, F.col("__oid") == F.col("order_id"), "inner")
+    carrier_delay = F.datediff(F.to_date("order_delivered_carrier_date"), F.to_date("__limit"))
+    customer_late = (F.to_date("order_delivered_customer_date")
+                     > F.to_date("order_estimated_delivery_date"))
+    return joined.groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("delivered_orders"),
+        F.count_distinct(F.when(carrier_delay > 0, F.col("order_id"))).alias("late_to_carrier"),
+        F.count_distinct(F.when(customer_late, F.col("order_id"))).alias("late_to_customer"),
+        F.avg(carrier_delay).cast("double").alias("mean_carrier_delay_days"))
+
+
+def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product category and purchase month: units, goods value and distinct orders.
+
+    Built from the collapsed items rather than the fact, so payments and reviews do not
+    multiply the measures. An order whose rows carry two purchase months counts in both.
+    """
+    clean = cleaned(spark, source_dir)
+    months = (clean["orders"].where(F.col("order_id").isNotNull())
+              .select(F.col("order_id").alias("__oid"),
+                      F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
+              .distinct())
+    products = clean["products"].select(F.col("product_id").alias("__pid"), "product_category_name")
+    lines = (clean["items"].join(products, F.col("product_id") == F.col("__pid"), "inner")
+             .join(months, F.col("order_id") == F.col("__oid"), "inner"))
+    return lines.groupBy("product_category_name", "month").agg(
+        F.sum("product_counter").alias("units"),
+        F.sum(F.col("price") * F.col("product_counter")).cast("decimal(38,2)").alias("goods_value"),
+        F.count_distinct("order_id").alias("orders"))

@@ -72,7 +72,7 @@ def ordered_positions(df: DataFrame, order_by: Sequence[Column], name: str = "po
     Rows are range-partitioned by the sort key, numbered inside their range, and shifted
     by the row counts of the earlier ranges (a table with one row per range).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).withColumn("__p", F.spark_partition_id())
     local = ranged.withColumn("__l", F.row_number().over(Window.partitionBy("__p").orderBy(*order_by)))
     sizes = ranged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))

@@ -83,7 +83,7 @@ class TableStore:
         row = (name, path, build_id, fingerprint, schema.json(), json.dumps(list(partition_by)),
                int(time.time() * 1000))
         (self.spark.createDataFrame([row], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").json(self.log_path))
+         .coalesce(1).write.mode("append").partitionBy("table_name").json(self.log_path))
 
     def _register(self, name: str, path: str, schema: T.StructType) -> None:
         self.create_namespace()
@@ -93,7 +93,11 @@ class TableStore:
                                        schema=schema)
 
     def commits(self) -> DataFrame:
-        """The commit log as a frame (empty when nothing was committed yet)."""
+        """The commit log as a frame (empty when nothing was committed yet).
+
+        The log is partitioned by table name, so a lookup for one table lists only that
+        table's records.
+        """
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
         except AnalysisException:
