@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import calendar_columns
-from martforge.jobs.cleaning import write_clean_tables
 from martforge.jobs.common import cleaned, count_rows, raw, warehouse_store
 from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import CleanTables
@@ -66,13 +65,23 @@ def build_warehouse(spark: SparkSession, source_dir: str, store_root: str | None
                     start=wh.CALENDAR_START, end=wh.CALENDAR_END) -> tuple[str, dict[str, DataFrame]]:
     """Clean the raw tables, write them, then build and write the six warehouse tables.
 
-    The warehouse reads the cleaned tables back from storage, which cuts the lineage
-    between the two stages. Returns the build ID (pass it back with ``resume=True`` to
-    finish a build that stopped) and the written tables.
+    Both stages write under one build ID. With ``resume=True`` every table the build
+    already committed (for the same inputs) is read back instead of rewritten, so a
+    restarted build only does the remaining work. The warehouse reads the cleaned tables
+    back from storage, which cuts the lineage between the two stages. Returns the build
+    ID and the written warehouse tables.
     """
+    from martforge.jobs.audits import audit_frames
+    from martforge.jobs.common import operational_store, run_checks
+    from martforge.plans.cleaning import CLEAN_TABLE_ORDER
+
     build_id = build_id or uuid.uuid4().hex
     fp = input_fingerprint(spark, source_dir, str(start), str(end))
-    clean_written = write_clean_tables(spark, source_dir, store_root, audits=not resume)
+    clean = cleaned(spark, source_dir)
+    if not resume:
+        run_checks(audit_frames(spark, source_dir, clean))
+    clean_written = wh.write_tables(operational_store(spark, store_root), clean, CLEAN_TABLE_ORDER,
+                                    build_id, fp, resume=resume, on_written=on_written)
     frames = wh.warehouse_frames(spark, clean_written, start, end)
     written = wh.write_tables(warehouse_store(spark, store_root), frames, wh.WAREHOUSE_TABLES,
                               build_id, fp, resume=resume, on_written=on_written)
@@ -87,18 +96,20 @@ def build_star_schema(spark: SparkSession, source_dir: str, store_root: str | No
 
 def rebuild_after_stop(spark: SparkSession, source_dir: str, store_root: str | None = None,
                        stop_after: int = 3) -> DataFrame:
-    """Stop a build while it writes table ``stop_after + 1``, restart it, and report counts.
+    """Stop a build while it writes warehouse table ``stop_after + 1``, restart it, and
+    report the row counts.
 
-    The stop happens after that table's files are written but before it is committed,
-    so the restart must ignore the partial table, keep the committed ones and write the
-    rest exactly once.
+    The stop happens after that table's files are written but before it is committed, so
+    the restart must ignore the partial table, keep every committed one (the cleaned
+    tables and the first warehouse tables) and write the rest exactly once.
     """
     seen: list[str] = []
 
     def stop_midway(name: str) -> None:
-        seen.append(name)
-        if len(seen) > stop_after:
-            raise wh.BuildStopped(f"stopped while writing {name}")
+        if name in wh.WAREHOUSE_TABLES:
+            seen.append(name)
+            if len(seen) > stop_after:
+                raise wh.BuildStopped(f"stopped while writing {name}")
 
     build_id = uuid.uuid4().hex
     try:

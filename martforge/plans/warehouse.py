@@ -175,12 +175,15 @@ class BuildStopped(RuntimeError):
     """Raised by a progress hook to stop a build part-way."""
 
 
-def write_tables(store: TableStore, frames: dict[str, DataFrame], order: tuple[str, ...],
+def write_tables(store: TableStore, frames, order: tuple[str, ...],
                  build_id: str, input_fingerprint: str, resume: bool = False,
                  on_written: Callable[[str], None] | None = None,
                  partition_by: dict[str, tuple[str, ...]] | None = None) -> dict[str, DataFrame]:
     """Write tables one by one under a build ID and return them read back.
 
+    ``frames`` maps names to frames; it is only indexed for tables that are written, so a
+    lazy mapping builds nothing for tables a resumed build skips.
+
     With ``resume=True`` a table the same build already committed with the same input
     fingerprint is read back instead of rewritten; any other table is written again as a
     whole new version, so a table that was half-written when a run stopped is replaced and
