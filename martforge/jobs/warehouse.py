@@ -27,6 +27,13 @@ def _frame(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return wh.warehouse_frame(spark, cleaned(spark, source_dir), name)
 
 
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension over the whole years of the raw orders' purchase dates
+    (for the delivered extract, 2016-01-01 to 2018-12-31)."""
+    orders = read_table(spark, source_dir, "shop_orders", ["order_purchase_timestamp"])
+    return wh.calendar_for(orders, "order_purchase_timestamp")
+
+
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension."""
     return _frame(spark, source_dir, "dim_products")

@@ -41,6 +41,25 @@ def dim_date(spark: SparkSession, start: dt.date | str = CALENDAR_START,
                                       "day_name", "month_name")])
 
 
+def calendar_for(times: DataFrame, column: str) -> DataFrame:
+    """The calendar covering the whole years in which ``column`` has values.
+
+    The bounds come from one aggregate over the data; the days are then generated from
+    that single row, so the calendar's size is bounded by the span of years, not by the
+    number of rows.
+    """
+    bounds = times.agg(F.min(F.to_date(F.col(column))).alias("lo"),
+                       F.max(F.to_date(F.col(column))).alias("hi")).where(F.col("lo").isNotNull())
+    days = bounds.select(F.explode(F.sequence(
+        F.make_date(F.year("lo"), F.lit(1), F.lit(1)),
+        F.make_date(F.year("hi"), F.lit(12), F.lit(31)))).alias("date_full"))
+    attrs = calendar_columns("date_full")
+    return days.select(
+        date_key_expr("date_full").alias("date_key"), "date_full",
+        *[attrs[c].alias(c) for c in ("year", "quarter", "month", "day", "day_of_week",
+                                      "day_name", "month_name")])
+
+
 def dim_products(products: DataFrame) -> DataFrame:
     """Every product column; the category column is renamed (its values stay untranslated)."""
     return rename(products, {"product_category_name": "product_category_english_name"})
