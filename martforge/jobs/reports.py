@@ -13,7 +13,7 @@ from martforge.operators.sketches import LG_NOMINAL_ENTRIES, heavy_hitters
 from martforge.plans import cleaning as plan
 from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import GEO_ZIP
-from martforge.sources.schemas import NATURAL_KEYS, RAW_SCHEMAS
+from martforge.sources.schemas import NATURAL_KEYS
 
 
 def _zero_money() -> F.Column:
