@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import parse_datetime_text
 from martforge.functions.ids import strip_quotes, strip_quotes_expr
 from martforge.functions.labels import PAYMENT_CODES, STATUS_CODES, encode_expr
-from martforge.jobs.common import count_rows, operational_store, raw, run_checks
+from martforge.jobs.common import (count_rows, expose_raw_views, operational_store, raw,
+                                   retire_raw_view, run_checks)
 from martforge.operators.audits import duplicate_keys, duplicate_rows, multi_valued, outside_domain
 from martforge.operators.grouping import dedupe, delete_first_n as drop_first_rows
 from martforge.operators.membership import append_rows, delete_orphans, matching, orphans
@@ -162,10 +163,12 @@ def clean_order_items(spark: SparkSession, source_dir: str, store_root: str | No
     the collapsed table.
     """
     items_raw = raw(spark, source_dir, "shop_order_items")
+    expose_raw_views(spark, {"shop_order_items": items_raw})
     stripped = strip_quotes(items_raw, ["order_id", "product_id"])
     run_checks({"multi_product_orders": multi_valued(stripped, "order_id", "product_id")})
     store = operational_store(spark, store_root)
     items = store.write(plan.clean_order_items(items_raw), "items")
+    retire_raw_view(spark, "shop_order_items")
     run_checks({
         "repeated_order_products": duplicate_rows(items, ["order_id", "product_id"]),
         "unknown_item_products": orphans(items, raw(spark, source_dir, "shop_products"),
@@ -216,6 +219,7 @@ def write_clean_tables(spark: SparkSession, source_dir: str, store_root: str | N
                        audits: bool = True) -> dict[str, DataFrame]:
     """Clean every raw table, run the audits at their points and write the results."""
     clean = cleaned(spark, source_dir)
+    expose_raw_views(spark, clean.raw)
     store = operational_store(spark, store_root)
     store.create_namespace()
     written: dict[str, DataFrame] = {}
@@ -226,6 +230,8 @@ def write_clean_tables(spark: SparkSession, source_dir: str, store_root: str | N
                                  "null_review_ids")})
     for name in CLEAN_TABLE_ORDER:
         written[name] = store.write(clean[name], name)
+        if name == "items":
+            retire_raw_view(spark, "shop_order_items")
     if audits:
         from martforge.jobs.audits import audit_frames
         after = audit_frames(spark, source_dir, clean, written)

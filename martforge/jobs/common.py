@@ -32,6 +32,17 @@ def cleaned(spark: SparkSession, source_dir: str) -> CleanTables:
     return clean_all(spark, raw_all(spark, source_dir))
 
 
+def expose_raw_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+    """Register raw tables as temporary views under their own names for SQL users."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
+def retire_raw_view(spark: SparkSession, name: str) -> None:
+    """Make a raw table unavailable to SQL once its cleaned replacement is written."""
+    spark.catalog.dropTempView(name)
+
+
 def operational_store(spark: SparkSession, root: str | None = None) -> TableStore:
     return TableStore(spark, OPERATIONAL_DB, root)
 

@@ -142,3 +142,9 @@ def test_fact_grain_law(spark, sf001):
         assert r.fact_rows == r.order_rows * r.payment_rows * r.item_rows * r.review_rows
     for r in warehouse.fact_dropped_orders(spark, sf001).collect():
         assert not (r.has_payment and r.has_item and r.has_review)
+
+
+def test_clean_order_items_retires_the_raw_items(spark, sf0001):
+    cleaning.clean_order_items(spark, sf0001)
+    names = {t.name for t in spark.catalog.listTables()}
+    assert "shop_order_items" not in names
