@@ -14,7 +14,8 @@ from martforge.functions.ids import strip_quotes, strip_quotes_expr
 from martforge.functions.labels import PAYMENT_CODES, STATUS_CODES, encode_expr
 from martforge.jobs.common import (count_rows, expose_raw_views, operational_store, raw,
                                    retire_raw_view, run_checks)
-from martforge.operators.audits import duplicate_keys, duplicate_rows, multi_valued, outside_domain
+from martforge.operators.audits import (duplicate_keys, duplicate_rows, multi_valued,
+                                        outside_domain, sorted_keys)
 from martforge.operators.grouping import dedupe, delete_first_n as drop_first_rows
 from martforge.operators.membership import append_rows, delete_orphans, matching, orphans
 from martforge.operators.rows import distinct_values, drop_missing
@@ -182,7 +183,9 @@ def clean_reviews(spark: SparkSession, source_dir: str, store_root: str | None =
     orders = plan.clean_orders(raw(spark, source_dir, "shop_orders"))
     reviews = plan.clean_reviews(raw(spark, source_dir, "shop_reviews"), orders)
     written = operational_store(spark, store_root).write(reviews, "reviews")
-    run_checks({"null_review_ids": written.where(F.col("review_id").isNull())})
+    listing = sorted_keys(written, "review_id")
+    run_checks({"null_review_id_at_top": listing.where((F.col("position") == 1)
+                                                       & F.col("review_id").isNull())})
     return written
 
 

@@ -34,29 +34,34 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.calendar_for(orders, "order_purchase_timestamp")
 
 
-def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product dimension."""
-    return _frame(spark, source_dir, "dim_products")
+def _written(spark: SparkSession, source_dir: str, name: str, store_root: str | None) -> DataFrame:
+    """Build one warehouse table, write it to the warehouse namespace and read it back."""
+    return warehouse_store(spark, store_root).write(_frame(spark, source_dir, name), name)
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension (city and state from cleaned geolocation)."""
-    return _frame(spark, source_dir, "dim_customers")
+def dim_products(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """The product dimension, written to the warehouse namespace."""
+    return _written(spark, source_dir, "dim_products", store_root)
 
 
-def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The seller dimension (city and state from cleaned geolocation)."""
-    return _frame(spark, source_dir, "dim_sellers")
+def dim_customers(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """The customer dimension (city and state from cleaned geolocation), written."""
+    return _written(spark, source_dir, "dim_customers", store_root)
 
 
-def dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order dimension: order x payment x review with lookup labels."""
-    return _frame(spark, source_dir, "dim_orders")
+def dim_sellers(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """The seller dimension (city and state from cleaned geolocation), written."""
+    return _written(spark, source_dir, "dim_sellers", store_root)
 
 
-def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The sales fact: order x payment x item row x review."""
-    return _frame(spark, source_dir, "fact_sales")
+def dim_orders(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """The order dimension: order x payment x review with lookup labels, written."""
+    return _written(spark, source_dir, "dim_orders", store_root)
+
+
+def fact_sales(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """The sales fact: order x payment x item row x review, written."""
+    return _written(spark, source_dir, "fact_sales", store_root)
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, *params: object) -> str:
@@ -148,7 +153,7 @@ def empty_warehouse_schema(spark: SparkSession, source_dir: str, store_root: str
     store = warehouse_store(spark, store_root)
     parts = []
     for name, df in empty.items():
-        back = store.write(df, f"{name}_empty")
+        back = store.write(df, name)
         cols = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
                          F.lit(f.dataType.simpleString()).alias("spark_type"))
                 for i, f in enumerate(back.schema.fields)]
