@@ -25,7 +25,8 @@ from martforge.jobs.common import cleaned
 from martforge.sources.schemas import RAW_SCHEMAS
 from martforge.sources.tables import drop_columns, read_table
 
-# Row counts deleted by the literal "remove NULL IDs" steps of the original cleaning script.
+# Row counts of the legacy positional clean-up of reviews: the lowest review IDs, then the
+# lowest order IDs.
 FIRST_CUT_REVIEWS = 90
 SECOND_CUT_REVIEWS = 1330
 
@@ -132,8 +133,10 @@ def dedupe_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def delete_first_n(spark: SparkSession, source_dir: str, first_cut: int = FIRST_CUT_REVIEWS,
                    second_cut: int = SECOND_CUT_REVIEWS) -> DataFrame:
-    """The original script's positional "NULL removal": from one review per ID, delete
-    the lowest review IDs, then the lowest order IDs (NULLs sort first)."""
+    """The legacy positional clean-up of reviews, kept for comparison with older loads:
+    from one review per ID, delete the lowest review IDs, then the lowest order IDs
+    (NULLs sort first). It was meant to remove NULL IDs but also removes real reviews; the
+    cleaning stage uses the blank-key filter instead."""
     reviews = dedupe(strip_quotes(raw(spark, source_dir, "shop_reviews"), ["order_id"]),
                      ["review_id"])
     after_first = drop_first_rows(reviews, [F.col("review_id").asc_nulls_first()], first_cut,

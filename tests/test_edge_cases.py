@@ -1,4 +1,5 @@
-"""Hand-built edge cases for the cleaning and warehouse operators (rows made up here)."""
+"""Hand-built edge cases for the cleaning and warehouse operators; every row, ID, city and
+category name here is made up for the tests."""
 
 import datetime as dt
 

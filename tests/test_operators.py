@@ -1,4 +1,4 @@
-"""Operators on small frames built here, including NULLs, blanks and exact copies."""
+"""Operators on small frames made up for these tests, including NULLs, blanks and copies."""
 
 import datetime as dt
 
