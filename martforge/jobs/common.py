@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martforge.plans.cleaning import CleanTables, clean_all
 from martforge.sources.store import TableStore
-from martforge.sources.tables import read_all_raw, read_raw
+from martforge.sources.schemas import RAW_SCHEMAS
+from martforge.sources.tables import read_raw
 
 log = logging.getLogger("martforge")
 
@@ -23,8 +24,28 @@ def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_raw(spark, source_dir, name)
 
 
-def raw_all(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return read_all_raw(spark, source_dir)
+class RawTables(Mapping):
+    """The nine raw tables by name, each read (and its files listed) on first use."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._spark, self._dir, self._frames = spark, source_dir, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = read_raw(self._spark, self._dir, name)
+        return self._frames[name]
+
+    def __iter__(self):
+        return iter(RAW_SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(RAW_SCHEMAS)
+
+
+def raw_all(spark: SparkSession, source_dir: str) -> RawTables:
+    return RawTables(spark, source_dir)
 
 
 def cleaned(spark: SparkSession, source_dir: str) -> CleanTables:

@@ -25,7 +25,7 @@ from martforge.operators.grouping import collapse, dedupe
 from martforge.operators.membership import (append_rows, backfill_rows, delete_orphans,
                                             mark_members, reconcile, set_summary)
 from martforge.operators.rows import delete_matching, delete_where
-from martforge.session import ensure_checkpoint_dir
+from martforge.session import write_intermediate
 from martforge.sources.tables import drop_columns, lookup_table
 
 ITEM_GROUP_KEYS = ["order_id", "seller_id", "shipping_limit_date", "price", "freight_value",
@@ -189,11 +189,12 @@ def repair_city_names(geolocation: DataFrame, customers: DataFrame,
 
 
 def _cut(df: DataFrame, materialize: bool) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the session's shared checkpoint folder."""
+    """Cut the lineage by writing ``df`` once as Parquet in the session's shared checkpoint
+    folder and reading it back (computing the input once, unlike an unpersisted RDD
+    checkpoint, and keeping column statistics for the planner)."""
     if not materialize:
         return df
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_intermediate(df)
 
 
 def place_steps(geolocation: DataFrame, customers: DataFrame, sellers: DataFrame,
@@ -248,7 +249,7 @@ class CleanTables:
     frames those steps start from, for loss reporting.
     """
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], materialize: bool = True):
+    def __init__(self, spark: SparkSession, raw, materialize: bool = True):
         self.spark = spark
         self.raw = raw
         self.materialize = materialize
@@ -326,6 +327,7 @@ CLEAN_TABLE_ORDER = ("orders", "order_status_types", "items", "reviews", "paymen
                      "products")
 
 
-def clean_all(spark: SparkSession, raw: dict[str, DataFrame], materialize: bool = True) -> CleanTables:
-    """Clean the nine raw tables (keyed by their ``shop_`` names); tables build on use."""
+def clean_all(spark: SparkSession, raw, materialize: bool = True) -> CleanTables:
+    """Clean the nine raw tables (any mapping keyed by their ``shop_`` names); each
+    cleaned table is built on first use."""
     return CleanTables(spark, raw, materialize)

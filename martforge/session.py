@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "martforge",
@@ -51,3 +53,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = checkpoint_root(spark)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def write_intermediate(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write an intermediate result once to a new folder under the checkpoint root and
+    return it read back, which cuts its lineage. Each call uses a fresh folder, so a
+    retried or concurrent run never reads another run's files."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/martforge-{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
