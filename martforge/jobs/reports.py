@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.functions.dates import parse_datetime_text
 from martforge.functions.ids import strip_quotes
 from martforge.jobs.common import cleaned, raw, raw_all
 from martforge.operators.membership import mark_members
@@ -388,3 +389,21 @@ def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("product_counter").alias("units"),
         F.sum(F.col("price") * F.col("product_counter")).cast("decimal(38,2)").alias("goods_value"),
         F.count_distinct("order_id").alias("orders"))
+
+
+def review_response_times(spark: SparkSession, source_dir: str,
+                          accuracy: int = 10000) -> DataFrame:
+    """Per review score of the cleaned reviews: how many reviews have both dates as valid
+    date-times, and the median and 90th-percentile hours from creation to answer.
+
+    Percentiles come from ``percentile_approx`` (a mergeable sketch whose rank error is at
+    most 1/accuracy), so no score's values are ever gathered in one place.
+    """
+    reviews = cleaned(spark, source_dir)["reviews"]
+    hours = F.timestamp_diff("SECOND", parse_datetime_text("review_creation_date"),
+                             parse_datetime_text("review_answer_timestamp")) / 3600.0
+    timed = reviews.select("review_score", hours.alias("hours")).where(F.col("hours").isNotNull())
+    return timed.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.percentile_approx("hours", 0.5, accuracy).cast("double").alias("median_hours"),
+        F.percentile_approx("hours", 0.9, accuracy).cast("double").alias("p90_hours"))

@@ -148,3 +148,30 @@ def test_clean_order_items_retires_the_raw_items(spark, sf0001):
     cleaning.clean_order_items(spark, sf0001)
     names = {t.name for t in spark.catalog.listTables()}
     assert "shop_order_items" not in names
+
+
+def test_review_response_times_rank_error(spark, sf001):
+    from martforge.jobs.reference_sql import reference_sql
+    head, _, _ = reference_sql("clean_reviews").rpartition("SELECT * FROM reviews_c")
+    _, rows = duck(sf001, head + (
+        r"""SELECT review_score, datediff('second',
+              try_strptime(review_creation_date, '%Y-%m-%d %H:%M:%S'),
+              try_strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S')) / 3600.0 AS h
+            FROM reviews_c
+            WHERE regexp_matches(review_creation_date, '\A\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z')
+              AND regexp_matches(review_answer_timestamp, '\A\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z')"""))
+    exact = {}
+    for score, h in rows:
+        if h is not None:
+            exact.setdefault(score, []).append(float(h))
+    out = {r.review_score: r for r in reports.review_response_times(spark, sf001).collect()}
+    assert set(out) == set(exact)
+    for score, values in exact.items():
+        values.sort()
+        n = len(values)
+        assert out[score].reviews == n
+        for p, got in ((0.5, out[score].median_hours), (0.9, out[score].p90_hours)):
+            below = sum(v < got for v in values)
+            at_most = sum(v <= got for v in values)
+            target = p * n
+            assert below - 1 - n / 10000 <= target <= at_most + 1 + n / 10000
