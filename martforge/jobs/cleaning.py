@@ -6,6 +6,8 @@ operational namespace and run the audits that belong to them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,26 +225,21 @@ def clean_all_tables(spark: SparkSession, source_dir: str, store_root: str | Non
 
 def write_clean_tables(spark: SparkSession, source_dir: str, store_root: str | None = None,
                        audits: bool = True) -> dict[str, DataFrame]:
-    """Clean every raw table, run the audits at their points and write the results."""
+    """Clean every raw table, write the results and run the nine audits.
+
+    The audits of cleaned tables read the written tables back instead of re-deriving
+    them, so the cleaning work is done once.
+    """
+    from martforge.plans.warehouse import write_tables
+
     clean = cleaned(spark, source_dir)
     expose_raw_views(spark, clean.raw)
-    store = operational_store(spark, store_root)
-    store.create_namespace()
-    written: dict[str, DataFrame] = {}
-    if audits:
-        from martforge.jobs.audits import audit_frames
-        run_checks({k: v for k, v in audit_frames(spark, source_dir, clean).items()
-                    if k not in ("repeated_order_products", "unknown_item_products",
-                                 "null_review_ids")})
-    for name in CLEAN_TABLE_ORDER:
-        written[name] = store.write(clean[name], name)
-        if name == "items":
-            retire_raw_view(spark, "shop_order_items")
+    written = write_tables(operational_store(spark, store_root), clean, CLEAN_TABLE_ORDER,
+                           build_id=uuid.uuid4().hex, input_fingerprint="")
+    retire_raw_view(spark, "shop_order_items")
     if audits:
         from martforge.jobs.audits import audit_frames
-        after = audit_frames(spark, source_dir, clean, written)
-        run_checks({k: after[k] for k in ("repeated_order_products", "unknown_item_products",
-                                          "null_review_ids")})
+        run_checks(audit_frames(spark, source_dir, clean, written))
     return written
 
 

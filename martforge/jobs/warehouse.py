@@ -90,10 +90,10 @@ def build_warehouse(spark: SparkSession, source_dir: str, store_root: str | None
     build_id = build_id or uuid.uuid4().hex
     fp = input_fingerprint(spark, source_dir, str(start), str(end))
     clean = cleaned(spark, source_dir)
-    if not resume:
-        run_checks(audit_frames(spark, source_dir, clean))
     clean_written = wh.write_tables(operational_store(spark, store_root), clean, CLEAN_TABLE_ORDER,
                                     build_id, fp, resume=resume, on_written=on_written)
+    if not resume:
+        run_checks(audit_frames(spark, source_dir, clean, clean_written))
     frames = wh.warehouse_frames(spark, clean_written, start, end)
     written = wh.write_tables(warehouse_store(spark, store_root), frames, wh.WAREHOUSE_TABLES,
                               build_id, fp, resume=resume, on_written=on_written)

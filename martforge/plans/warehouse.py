@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -197,25 +199,48 @@ class BuildStopped(RuntimeError):
 def write_tables(store: TableStore, frames, order: tuple[str, ...],
                  build_id: str, input_fingerprint: str, resume: bool = False,
                  on_written: Callable[[str], None] | None = None,
-                 partition_by: dict[str, tuple[str, ...]] | None = None) -> dict[str, DataFrame]:
-    """Write tables one by one under a build ID and return them read back.
+                 partition_by: dict[str, tuple[str, ...]] | None = None,
+                 parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write tables under a build ID and return them read back, in ``order``.
 
     ``frames`` maps names to frames; it is only indexed for tables that are written, so a
-    lazy mapping builds nothing for tables a resumed build skips.
+    lazy mapping builds nothing for tables a resumed build skips. The tables are
+    independent, so up to ``parallelism`` of them are written as concurrent Spark jobs;
+    each is committed on its own as soon as its files are in place.
 
     With ``resume=True`` a table the same build already committed with the same input
     fingerprint is read back instead of rewritten; any other table is written again as a
     whole new version, so a table that was half-written when a run stopped is replaced and
-    nothing is appended twice.
+    nothing is appended twice. If a write fails, tables not yet started are skipped and
+    the call returns only after every started write has finished, then raises.
     """
     store.create_namespace()
     done = store.completed(build_id, input_fingerprint) if resume else set()
-    out: dict[str, DataFrame] = {}
-    for name in order:
-        if name in done:
-            out[name] = store.read(name, build_id)
-            continue
-        out[name] = store.write(frames[name], name, (partition_by or {}).get(name, ()),
-                                build_id=build_id, fingerprint=input_fingerprint,
-                                on_written=on_written)
-    return out
+    out: dict[str, DataFrame] = {name: store.read(name, build_id) for name in order if name in done}
+    todo = [(name, frames[name]) for name in order if name not in done]
+    stopping = threading.Event()
+
+    def write_one(name: str, df: DataFrame) -> DataFrame | None:
+        if stopping.is_set():
+            return None
+        try:
+            return store.write(df, name, (partition_by or {}).get(name, ()), build_id=build_id,
+                               fingerprint=input_fingerprint, on_written=on_written)
+        except BaseException:
+            stopping.set()
+            raise
+
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(write_one, name, df) for name, df in todo}
+        for name, future in futures.items():
+            try:
+                result = future.result()
+            except BaseException as exc:
+                errors.append(exc)
+                continue
+            if result is not None:
+                out[name] = result
+    if errors:
+        raise errors[0]
+    return {name: out[name] for name in order}

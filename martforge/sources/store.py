@@ -75,15 +75,17 @@ class TableStore:
         writer.save(path)
         if on_written is not None:
             on_written(name)
-        self._append_log(name, path, build_id, fingerprint, df.schema, tuple(partition_by))
+        self._append_log(name, version, path, build_id, fingerprint, df.schema, tuple(partition_by))
         self._register(name, path, df.schema)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _append_log(self, name, path, build_id, fingerprint, schema, partition_by) -> None:
+    def _append_log(self, name, version, path, build_id, fingerprint, schema, partition_by) -> None:
+        """Write one commit record into its own folder, so concurrent commits never share
+        a job's temporary output folder."""
         row = (name, path, build_id, fingerprint, schema.json(), json.dumps(list(partition_by)),
                int(time.time() * 1000))
-        (self.spark.createDataFrame([row], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").partitionBy("table_name").json(self.log_path))
+        (self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
+         .write.mode("errorifexists").json(f"{self.log_path}/{name}/{version}"))
 
     def _register(self, name: str, path: str, schema: T.StructType) -> None:
         self.create_namespace()
@@ -92,20 +94,21 @@ class TableStore:
         self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet",
                                        schema=schema)
 
-    def commits(self) -> DataFrame:
-        """The commit log as a frame (empty when nothing was committed yet).
+    def commits(self, name: str | None = None) -> DataFrame:
+        """The commit log (of one table, or of all) as a frame; empty before any commit.
 
-        The log is partitioned by table name, so a lookup for one table lists only that
-        table's records.
+        Records sit in ``_commits/<table>/<version>``, so a lookup for one table lists
+        only that table's records.
         """
+        pattern = f"{self.log_path}/{name or '*'}/*"
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
+            return self.spark.read.schema(_LOG_SCHEMA).json(pattern)
         except AnalysisException:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def latest(self, name: str, build_id: str | None = None) -> Commit | None:
         """The newest committed version of ``name`` (optionally within one build)."""
-        log = self.commits().where(F.col("table_name") == name)
+        log = self.commits(name).where(F.col("table_name") == name)
         if build_id is not None:
             log = log.where(F.col("build_id") == build_id)
         rows = log.orderBy(F.col("committed_at").desc(), F.col("path").desc()).limit(1).collect()
