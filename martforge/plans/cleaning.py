@@ -265,7 +265,8 @@ class CleanTables:
             customers, sellers = self.raw["shop_customers"], self.raw["shop_sellers"]
             steps = place_steps(self.raw["shop_geolocation"], customers, sellers, self.materialize)
             zip_sell, zip_cust = zip_key_backfill(steps[-1][1], customers, sellers)
-            final = append_rows(append_rows(steps[-1][1], zip_sell), zip_cust)
+            final = _cut(append_rows(append_rows(steps[-1][1], zip_sell), zip_cust),
+                         self.materialize)
             return steps + [("backfill_zip_keys", final)]
         return self._once("places", build)
 
