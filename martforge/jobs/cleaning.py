@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import parse_datetime_text
 from martforge.functions.ids import strip_quotes, strip_quotes_expr
 from martforge.functions.labels import PAYMENT_CODES, STATUS_CODES, encode_expr
-from martforge.jobs.common import (count_rows, expose_raw_views, operational_store, raw,
-                                   retire_raw_view, run_checks)
+from martforge.jobs.common import (cleaned, count_rows, expose_raw_views, operational_store,
+                                   raw, retire_raw_view, run_checks)
 from martforge.operators.audits import (duplicate_keys, duplicate_rows, multi_valued,
                                         outside_domain, sorted_keys)
 from martforge.operators.grouping import dedupe, delete_first_n as drop_first_rows
@@ -23,7 +23,7 @@ from martforge.operators.membership import append_rows, delete_orphans, matching
 from martforge.operators.rows import distinct_values, drop_missing
 from martforge.plans import cleaning as plan
 from martforge.plans.cleaning import CLEAN_TABLE_ORDER, GEO_ZIP
-from martforge.jobs.common import cleaned
+from martforge.plans.warehouse import write_tables
 from martforge.sources.schemas import RAW_SCHEMAS
 from martforge.sources.tables import drop_columns, read_table
 
@@ -230,8 +230,6 @@ def write_clean_tables(spark: SparkSession, source_dir: str, store_root: str | N
     The audits of cleaned tables read the written tables back instead of re-deriving
     them, so the cleaning work is done once.
     """
-    from martforge.plans.warehouse import write_tables
-
     clean = cleaned(spark, source_dir)
     expose_raw_views(spark, clean.raw)
     written = write_tables(operational_store(spark, store_root), clean, CLEAN_TABLE_ORDER,

@@ -338,11 +338,10 @@ def approx_heavy_sellers(spark: SparkSession, source_dir: str, min_share: float
 def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer state: exact customer rows and estimated distinct people."""
     customers = raw(spark, source_dir, "shop_customers")
-    counts = customers.groupBy("customer_state").agg(
+    return customers.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("customers"),
         F.theta_sketch_estimate(F.theta_sketch_agg(F.col("customer_unique_id"), LG_NOMINAL_ENTRIES))
         .cast("double").alias("approx_buyers"))
-    return counts
 
 
 def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
