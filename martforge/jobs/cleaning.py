@@ -157,9 +157,11 @@ def clean_orders(spark: SparkSession, source_dir: str, store_root: str | None =
         "repeated_order_customers": duplicate_keys(stripped, "customer_id"),
         "status_out_of_range": outside_domain(orders, "order_status_id", range(1, 10)),
     })
-    store = operational_store(spark, store_root)
-    store.write(plan.status_lookup(spark), "order_status_types")
-    return store.write(orders, "orders")
+    written = write_tables(operational_store(spark, store_root),
+                           {"order_status_types": plan.status_lookup(spark), "orders": orders},
+                           ("order_status_types", "orders"), build_id=uuid.uuid4().hex,
+                           input_fingerprint="")
+    return written["orders"]
 
 
 def clean_order_items(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
@@ -198,9 +200,11 @@ def clean_payments(spark: SparkSession, source_dir: str, store_root: str | None
     """Encode payment types, audit the codes and write payments and the type lookup."""
     payments = plan.clean_payments(raw(spark, source_dir, "shop_payments"))
     run_checks({"payment_type_out_of_range": outside_domain(payments, "payment_type_id", range(1, 6))})
-    store = operational_store(spark, store_root)
-    store.write(plan.payment_type_lookup(spark), "payment_types")
-    return store.write(payments, "payments")
+    written = write_tables(operational_store(spark, store_root),
+                           {"payment_types": plan.payment_type_lookup(spark), "payments": payments},
+                           ("payment_types", "payments"), build_id=uuid.uuid4().hex,
+                           input_fingerprint="")
+    return written["payments"]
 
 
 def clean_places(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
@@ -210,11 +214,12 @@ def clean_places(spark: SparkSession, source_dir: str, store_root: str | None =
     customers = raw(spark, source_dir, "shop_customers")
     sellers = raw(spark, source_dir, "shop_sellers")
     run_checks({"repeated_customer_ids": duplicate_keys(customers, "customer_id")})
-    store = operational_store(spark, store_root)
-    cleaned_geo = store.write(plan.clean_places(geo, customers, sellers), "geolocation")
-    store.write(drop_columns(customers, ["customer_city", "customer_state"]), "customers")
-    store.write(drop_columns(sellers, ["seller_city", "seller_state"]), "sellers")
-    return cleaned_geo
+    written = write_tables(operational_store(spark, store_root), {
+        "geolocation": plan.clean_places(geo, customers, sellers),
+        "customers": drop_columns(customers, ["customer_city", "customer_state"]),
+        "sellers": drop_columns(sellers, ["seller_city", "seller_state"]),
+    }, ("geolocation", "customers", "sellers"), build_id=uuid.uuid4().hex, input_fingerprint="")
+    return written["geolocation"]
 
 
 def clean_all_tables(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
