@@ -406,3 +406,25 @@ def review_response_times(spark: SparkSession, source_dir: str,
         F.count(F.lit(1)).alias("reviews"),
         F.percentile_approx("hours", 0.5, accuracy).cast("double").alias("median_hours"),
         F.percentile_approx("hours", 0.9, accuracy).cast("double").alias("p90_hours"))
+
+
+def seller_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and purchase month: reviews on orders holding the seller's items and
+    their mean score, to spot sellers whose ratings fall.
+
+    Each (seller, order) pair counts once however many item rows it has; an order whose
+    rows carry two purchase months counts in both.
+    """
+    clean = cleaned(spark, source_dir)
+    pairs = (clean["items"].where(F.col("order_id").isNotNull())
+             .select("seller_id", "order_id").distinct())
+    months = (clean["orders"].where(F.col("order_id").isNotNull())
+              .select(F.col("order_id").alias("__oid"),
+                      F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
+              .distinct())
+    reviews = clean["reviews"].select(F.col("order_id").alias("__roid"), "review_score")
+    return (pairs.join(months, F.col("order_id") == F.col("__oid"), "inner")
+            .join(reviews, F.col("order_id") == F.col("__roid"), "inner")
+            .groupBy("seller_id", "month")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg("review_score").cast("double").alias("mean_score")))
