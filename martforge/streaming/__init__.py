@@ -1,0 +1 @@
+"""Structured Streaming versions of the row-level cleaning steps."""
