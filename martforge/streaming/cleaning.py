@@ -6,9 +6,11 @@ the same expressions as the batch cleaners and writes to a table that survives r
 * stateless steps (order cleaning, orphan reviews) and first-seen deduplication write
   through the Parquet file sink, whose commit log makes output exactly-once;
 * the collapsed items keep one counter per group in the state store and append every
-  updated group, tagged with its micro-batch ID, to an update log; the current table is
-  the newest update per group. A micro-batch replayed after a failure appends the same
-  rows again, which the newest-per-group read absorbs.
+  updated group, tagged with its micro-batch ID, to an update log partitioned by that ID;
+  the current table is the newest update per group. A micro-batch replayed after a
+  failure appends the same rows again, which the newest-per-group read absorbs.
+  ``compact_items`` folds the log into a versioned snapshot so that reads only scan the
+  partitions of later micro-batches.
 
 No watermark is set anywhere: late rows must still be counted, so per-key state is kept
 for the life of the stream (use a RocksDB state store for large key sets).
@@ -81,17 +83,53 @@ def stream_collapse_items(items: DataFrame, update_log: str, checkpoint: str) ->
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(update_log))
+         .write.mode("append").partitionBy("batch_id").parquet(update_log))
 
     query = (counters.writeStream.outputMode("update").foreachBatch(append_updates)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
 
 
-def current_items(spark: SparkSession, update_log: str) -> DataFrame:
-    """The collapsed items table: the newest logged counter of each group."""
-    log = spark.read.parquet(update_log)
-    newest = log.groupBy(*ITEM_GROUP_KEYS).agg(
+SNAPSHOT_TABLE = "items_snapshot"
+
+
+def _newest_per_group(updates: DataFrame) -> DataFrame:
+    newest = updates.groupBy(*ITEM_GROUP_KEYS).agg(
         F.max(F.struct("batch_id", "product_counter")).alias("__u"))
     return newest.select(*ITEM_GROUP_KEYS,
-                         F.col("__u").getField("product_counter").alias("product_counter"))
+                         F.col("__u").getField("product_counter").alias("product_counter"),
+                         F.col("__u").getField("batch_id").alias("batch_id"))
+
+
+def _items_with_batch(spark: SparkSession, update_log: str, snapshots=None) -> DataFrame:
+    log = spark.read.parquet(update_log)
+    log = log.select(*ITEM_GROUP_KEYS, "product_counter", F.col("batch_id").cast("long"))
+    commit = snapshots.latest(SNAPSHOT_TABLE) if snapshots is not None else None
+    if commit is not None:
+        upto = int(commit.fingerprint)
+        snap = spark.read.schema(commit.schema).parquet(commit.path)
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
+    return _newest_per_group(log)
+
+
+def current_items(spark: SparkSession, update_log: str, snapshots=None) -> DataFrame:
+    """The collapsed items table: the newest logged counter of each group.
+
+    The log is partitioned by micro-batch ID. With a snapshot store (see
+    ``compact_items``) only the batches after the newest snapshot are read.
+    """
+    return _items_with_batch(spark, update_log, snapshots).drop("batch_id")
+
+
+def compact_items(spark: SparkSession, update_log: str, snapshots) -> None:
+    """Fold the update log into a new snapshot version of the items table.
+
+    The snapshot records the last micro-batch it includes, so later reads combine it with
+    newer log partitions only. Old log partitions and snapshots are left in place.
+    """
+    upto = (spark.read.parquet(update_log).agg(F.max(F.col("batch_id").cast("long")))
+            .first()[0])
+    if upto is None:
+        return
+    current = _items_with_batch(spark, update_log, snapshots).where(F.col("batch_id") <= upto)
+    snapshots.write(current, SNAPSHOT_TABLE, fingerprint=str(upto))

@@ -75,3 +75,20 @@ def test_stream_orphan_reviews_matches_batch(spark, odd_dir, tmp_path):
         streams.stream_orphan_reviews(stream, orders, out, cp)
     stripped = strip_quotes(raw(spark, odd_dir, "shop_reviews"), ["order_id"])
     assert same_bag(spark.read.parquet(out), delete_orphans(stripped, orders, "order_id", "order_id"))
+
+
+def test_item_counters_compact_into_snapshots(spark, odd_dir, tmp_path):
+    from martforge.sources.store import TableStore
+    landing, log, cp = str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "cp")
+    snapshots = TableStore(spark, "stream_snapshots", str(tmp_path / "snap"))
+    parts = land(spark, odd_dir, "shop_order_items")
+    os.makedirs(landing)
+    for i, p in enumerate(parts):
+        p.write.parquet(f"{landing}/batch{i}")
+        stream = streams.read_stream(spark, f"{landing}/*", RAW_SCHEMAS["shop_order_items"], 1)
+        streams.stream_collapse_items(stream, log, cp)
+        if i in (1, 2):
+            streams.compact_items(spark, log, snapshots)
+    expected = cleaned(spark, odd_dir)["items"]
+    assert same_bag(streams.current_items(spark, log, snapshots), expected)
+    assert same_bag(streams.current_items(spark, log), expected)
