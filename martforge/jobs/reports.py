@@ -428,3 +428,30 @@ def seller_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
             .groupBy("seller_id", "month")
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.avg("review_score").cast("double").alias("mean_score")))
+
+
+def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer state of the customer dimension: goods value, freight and freight as
+    a share of goods value, from the collapsed items of cleaned orders.
+
+    Items meet orders through distinct (order, customer) pairs and customers through
+    distinct (customer, state) pairs, so repeated order or customer rows do not multiply
+    the sums; a customer listed in two states counts in both. Rows without a price or
+    freight are left out of the respective sum.
+    """
+    clean = cleaned(spark, source_dir)
+    owners = (clean["orders"].where(F.col("order_id").isNotNull())
+              .select(F.col("order_id").alias("__oid"), "customer_id").distinct())
+    states = (wh.dim_customers(clean["customers"], clean["geolocation"])
+              .select(F.col("customer_id").alias("__cid"), "customer_state").distinct())
+    lines = (clean["items"].join(owners, F.col("order_id") == F.col("__oid"), "inner")
+             .join(states, F.col("customer_id") == F.col("__cid"), "inner"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    sums = lines.groupBy("customer_state").agg(
+        F.coalesce(F.sum(F.col("price") * F.col("product_counter")), zero)
+        .cast("decimal(38,2)").alias("goods_value"),
+        F.coalesce(F.sum(F.col("freight_value") * F.col("product_counter")), zero)
+        .cast("decimal(38,2)").alias("freight_value"))
+    share = F.when(F.col("goods_value") > 0,
+                   F.col("freight_value").cast("double") / F.col("goods_value").cast("double"))
+    return sums.select("customer_state", "goods_value", "freight_value", share.alias("freight_share"))
