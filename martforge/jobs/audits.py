@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from martforge.functions.ids import strip_quotes
 from martforge.jobs.common import cleaned, count_rows, raw
-from martforge.operators.audits import (duplicate_keys, duplicate_rows, multi_valued,
-                                        outside_domain, sorted_keys)
+from martforge.operators.audits import (duplicate_keys, duplicate_rows, excess_rows,
+                                        multi_valued, outside_domain, sorted_keys)
 from martforge.operators.membership import orphans
 from martforge.plans.cleaning import CleanTables
 
@@ -49,7 +49,7 @@ def audit_frames(spark: SparkSession, source_dir: str, clean: CleanTables | None
         "payment_type_out_of_range": outside_domain(tables["payments"], "payment_type_id",
                                                     PAYMENT_DOMAIN),
         "multi_product_orders": multi_valued(items_in, "order_id", "product_id"),
-        "repeated_order_products": duplicate_rows(tables["items"], ["order_id", "product_id"]),
+        "repeated_order_products": excess_rows(tables["items"], ["order_id", "product_id"]),
         "unknown_item_products": orphans(tables["items"], tables["products"], "product_id",
                                          "product_id"),
         "null_review_ids": tables["reviews"].where(F.col("review_id").isNull()),

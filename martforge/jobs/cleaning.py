@@ -16,8 +16,8 @@ from martforge.functions.ids import strip_quotes, strip_quotes_expr
 from martforge.functions.labels import PAYMENT_CODES, STATUS_CODES, encode_expr
 from martforge.jobs.common import (cleaned, count_rows, expose_raw_views, operational_store,
                                    raw, retire_raw_view, run_checks)
-from martforge.operators.audits import (duplicate_keys, duplicate_rows, multi_valued,
-                                        outside_domain, sorted_keys)
+from martforge.operators.audits import (duplicate_keys, excess_rows, multi_valued,
+                                        outside_domain)
 from martforge.operators.grouping import dedupe, delete_first_n as drop_first_rows
 from martforge.operators.membership import append_rows, delete_orphans, matching, orphans
 from martforge.operators.rows import distinct_values, drop_missing
@@ -178,7 +178,7 @@ def clean_order_items(spark: SparkSession, source_dir: str, store_root: str | No
     items = store.write(plan.clean_order_items(items_raw), "items")
     retire_raw_view(spark, "shop_order_items")
     run_checks({
-        "repeated_order_products": duplicate_rows(items, ["order_id", "product_id"]),
+        "repeated_order_products": excess_rows(items, ["order_id", "product_id"]),
         "unknown_item_products": orphans(items, raw(spark, source_dir, "shop_products"),
                                          "product_id", "product_id"),
     })
@@ -190,9 +190,8 @@ def clean_reviews(spark: SparkSession, source_dir: str, store_root: str | None =
     orders = plan.clean_orders(raw(spark, source_dir, "shop_orders"))
     reviews = plan.clean_reviews(raw(spark, source_dir, "shop_reviews"), orders)
     written = operational_store(spark, store_root).write(reviews, "reviews")
-    listing = sorted_keys(written, "review_id")
-    run_checks({"null_review_id_at_top": listing.where((F.col("position") == 1)
-                                                       & F.col("review_id").isNull())})
+    top = written.select("review_id").orderBy(F.col("review_id").asc_nulls_first()).limit(1)
+    run_checks({"null_review_id_at_top": top.where(F.col("review_id").isNull())})
     return written
 
 

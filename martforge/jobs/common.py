@@ -17,6 +17,7 @@ log = logging.getLogger("martforge")
 
 OPERATIONAL_DB = "shop_oltp"
 WAREHOUSE_DB = "shop_dwh"
+SCHEMA_DB = "shop_dwh_schema"
 
 
 def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

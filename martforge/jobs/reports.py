@@ -10,7 +10,7 @@ from martforge.functions.dates import parse_datetime_text
 from martforge.functions.ids import strip_quotes
 from martforge.jobs.common import cleaned, raw, raw_all
 from martforge.operators.membership import mark_members
-from martforge.operators.sketches import LG_NOMINAL_ENTRIES, heavy_hitters
+from martforge.operators.sketches import distinct_estimate, heavy_hitters
 from martforge.plans import cleaning as plan
 from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import GEO_ZIP
@@ -319,10 +319,10 @@ def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     for table, columns in KEY_COLUMNS:
         df = tables[table]
         aggs = [F.count(F.lit(1)).alias("rows")]
-        aggs += [F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), LG_NOMINAL_ENTRIES)).alias(f"__e{i}")
+        aggs += [distinct_estimate(c).alias(f"__e{i}")
                  for i, c in enumerate(columns)]
         entries = [F.struct(F.lit(c).alias("column_name"),
-                            F.col(f"__e{i}").cast("double").alias("approx_distinct"))
+                            F.col(f"__e{i}").alias("approx_distinct"))
                    for i, c in enumerate(columns)]
         parts.append(df.agg(*aggs).select(F.lit(table).alias("table_name"), "rows",
                                           F.inline(F.array(*entries))))
@@ -340,8 +340,7 @@ def approx_distinct_buyers_by_state(spark: SparkSession, source_dir: str) -> Dat
     customers = raw(spark, source_dir, "shop_customers")
     return customers.groupBy("customer_state").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.theta_sketch_estimate(F.theta_sketch_agg(F.col("customer_unique_id"), LG_NOMINAL_ENTRIES))
-        .cast("double").alias("approx_buyers"))
+        distinct_estimate("customer_unique_id").alias("approx_buyers"))
 
 
 def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ STREAM_DB = "shop_streams"
 
 def landing_path(source_dir: str, table: str) -> str:
     """Where the extract files of a table land: the table file or folder, as a glob."""
-    return f"{source_dir.rstrip('/')}/{table}.parquet*"
+    return f"{source_dir.rstrip('/')}/{table}.parque[t]"
 
 
 def _locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import calendar_columns
-from martforge.jobs.common import cleaned, count_rows, raw, warehouse_store
+from martforge.jobs.common import SCHEMA_DB, cleaned, count_rows, raw, raw_all, warehouse_store
 from martforge.plans import warehouse as wh
-from martforge.plans.cleaning import CleanTables
+from martforge.plans.cleaning import CleanTables, clean_all
+from martforge.sources.store import TableStore
 from martforge.sources.tables import read_table
 
 
@@ -65,11 +66,12 @@ def fact_sales(spark: SparkSession, source_dir: str, store_root: str | None = No
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, *params: object) -> str:
-    """Digest of the raw input files (as listed by Spark) and the build parameters."""
+    """Digest of the raw input files (name, size and time of change) and the build parameters."""
     from martforge.sources.schemas import RAW_TABLES
-    files = tuple(sorted(f for t in RAW_TABLES
-                         for f in read_table(spark, source_dir, t).inputFiles()))
-    return wh.fingerprint(files, params)
+    stats = ("file_path", "file_size", "file_modification_time")
+    files = [read_table(spark, source_dir, t).select(*[F.col(f"_metadata.{s}") for s in stats]).distinct()
+             .agg(F.count("*"), F.sum(F.xxhash64(*stats).cast("decimal(38,0)"))).first() for t in RAW_TABLES]
+    return wh.fingerprint(tuple(str(tuple(f)) for f in files), params)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, store_root: str | None = None,
@@ -140,17 +142,22 @@ def write_partitioned_fact(spark: SparkSession, source_dir: str, store_root: str
     """
     fact = _frame(spark, source_dir, "fact_sales").withColumn(
         "purchase_month", F.date_format("purchase_timestamp_key", "yyyy-MM"))
+    # one month's rows meet in few tasks, so each month gets few files; large months are split
+    fact = fact.hint("rebalance", "purchase_month")
     written = warehouse_store(spark, store_root).write(fact, "fact_sales_by_month",
                                                        partition_by=("purchase_month",))
     return written.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def empty_warehouse_schema(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
-    """Write the five derived tables empty, as declared schemas, and list their columns."""
-    clean = cleaned(spark, source_dir)
+    """Write the five derived tables empty, as declared schemas, and list their columns.
+
+    They have a namespace of their own, so they never cover the filled tables of a build.
+    """
+    clean = clean_all(spark, raw_all(spark, source_dir), materialize=False)
     empty = wh.empty_warehouse({name: wh.warehouse_frame(spark, clean, name)
                                 for name in wh.WAREHOUSE_TABLES})
-    store = warehouse_store(spark, store_root)
+    store = TableStore(spark, SCHEMA_DB, store_root)
     parts = []
     for name, df in empty.items():
         back = store.write(df, name)
@@ -214,10 +221,8 @@ def _order_side_counts(clean: CleanTables) -> DataFrame:
 def fact_dropped_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned orders missing from the fact, with which of their matches is missing."""
     clean = cleaned(spark, source_dir)
-    in_fact = wh.warehouse_frame(spark, clean, "fact_sales").select(F.col("order_key").alias("__k")).distinct()
-    counts = _order_side_counts(clean)
-    dropped = counts.join(in_fact, F.col("order_id") == F.col("__k"), "left_anti")
-    return dropped.select("order_id",
+    matches = F.col("payment_rows") * F.col("item_rows") * F.col("review_rows")
+    return _order_side_counts(clean).where(matches.isNull()).select("order_id",
                           F.col("payment_rows").isNotNull().alias("has_payment"),
                           F.col("item_rows").isNotNull().alias("has_item"),
                           F.col("review_rows").isNotNull().alias("has_review"))
@@ -226,9 +231,7 @@ def fact_dropped_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_grain_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order with more than one fact row: how each joined table multiplies it."""
     clean = cleaned(spark, source_dir)
-    fact_rows = (wh.warehouse_frame(spark, clean, "fact_sales").groupBy(F.col("order_key").alias("order_id"))
-                 .agg(F.count(F.lit(1)).alias("fact_rows")).where(F.col("fact_rows") > 1))
-    counts = _order_side_counts(clean)
-    return (fact_rows.join(counts, "order_id", "inner")
+    rows = F.col("order_rows") * F.col("payment_rows") * F.col("item_rows") * F.col("review_rows")
+    return (_order_side_counts(clean).withColumn("fact_rows", rows).where("fact_rows > 1")
             .select("order_id", "order_rows", "payment_rows", "item_rows", "review_rows",
                     "fact_rows"))

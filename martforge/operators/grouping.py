@@ -2,7 +2,7 @@
 
 All of them are written so that a single hot key (for example every row with a NULL ID)
 never has to fit in one task: one-row-per-key uses a combinable aggregate, and row
-numbering splits each group by the input partition it came from.
+numbering splits each group by a hash of its rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.session import write_intermediate
+
+# Pieces that a group is split into when its rows are numbered.
+GROUP_PIECES = 64
+
 
 def collapse(df: DataFrame, keys: Sequence[str], counted: str, name: str) -> DataFrame:
     """``GROUP BY keys`` with ``COUNT(counted) AS name``: NULL ``counted`` values count 0.
@@ -48,13 +53,14 @@ def number_rows(df: DataFrame, keys: Sequence[str], name: str = "rn",
     """Number the rows of each key group 1..k (NULL keys form one group).
 
     Equivalent to ``row_number() OVER (PARTITION BY keys ORDER BY ...)`` except that
-    the order across input partitions is by partition: each group is first split by the
-    input partition its rows sit in and numbered there, then shifted by the sizes of the
-    earlier pieces. A hot group is therefore numbered by many tasks, not one.
+    rows are ordered by piece first: each group is split into ``GROUP_PIECES`` by a hash of
+    the whole row and numbered there, then shifted by the sizes of the earlier pieces. A hot
+    group is therefore numbered by many tasks. The piece depends on the row alone, so it is
+    the same however Spark lays out the shuffles.
     """
     rest = _rest(df, keys, order_by)
     tagged = (df.withColumn("__g", F.struct(*[F.col(k) for k in keys]))
-              .withColumn("__p", F.spark_partition_id()))
+              .withColumn("__p", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(GROUP_PIECES))))
     local_w = Window.partitionBy("__g", "__p").orderBy(*[F.col(c).asc_nulls_first() for c in rest])
     local = tagged.withColumn("__l", F.row_number().over(local_w))
     sizes = tagged.groupBy("__g", "__p").agg(F.count(F.lit(1)).alias("__n"))
@@ -70,10 +76,12 @@ def ordered_positions(df: DataFrame, order_by: Sequence[Column], name: str = "po
     """Attach the 1-based place of each row in a global sort, without a one-task window.
 
     Rows are range-partitioned by the sort key, numbered inside their range, and shifted
-    by the row counts of the earlier ranges (a table with one row per range).
+    by the row counts of the earlier ranges (a table with one row per range). The ranges
+    are drawn from a sample, so they are stored once and both steps read the same ones.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_by).withColumn("__p", F.spark_partition_id())
+    ranged = write_intermediate(
+        df.repartitionByRange(n, *order_by).withColumn("__p", F.spark_partition_id()), "ranges")
     local = ranged.withColumn("__l", F.row_number().over(Window.partitionBy("__p").orderBy(*order_by)))
     sizes = ranged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(

@@ -135,7 +135,8 @@ def reconcile(target: DataFrame, source: DataFrame, key: str, source_key: str,
         worst = picked.agg(F.struct(F.max("__n").alias("n"),
                                     F.min(F.when(F.col("__n") > 1, F.col("__key"))).alias("key"))
                            ).scalar()
-        repaired = F.when(F.coalesce(worst.getField("n"), F.lit(0)) > 1, F.raise_error(F.concat(
+        # in a filter, the check also runs for readers that don't need the repaired column
+        joined = joined.where(F.when(F.coalesce(worst.getField("n"), F.lit(0)) > 1, F.raise_error(F.concat(
             F.lit("several candidate values for key "), F.coalesce(worst.getField("key"), F.lit("?")))
-        )).otherwise(repaired).cast(target.schema[value].dataType)
+        ).cast("boolean")).otherwise(F.lit(True)))
     return joined.select(*[repaired.alias(c) if c == value else F.col(c) for c in target.columns])

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Theta sketches with 2^14 nominal entries: exact below 16,384 distinct values, and a
@@ -12,16 +10,15 @@ from pyspark.sql import functions as F
 LG_NOMINAL_ENTRIES = 14
 
 
-def approx_distinct(df: DataFrame, group_by: Sequence[str], value: str, name: str,
-                    lg_nominal_entries: int = LG_NOMINAL_ENTRIES) -> DataFrame:
-    """Estimated distinct non-NULL ``value`` per group, from mergeable theta sketches.
+def distinct_estimate(value: str, lg_nominal_entries: int = LG_NOMINAL_ENTRIES) -> Column:
+    """Aggregate: the estimated number of distinct non-NULL values of a column.
 
-    Each task builds one small sketch per group and only sketches are shuffled, so the
-    cost does not depend on how many rows or distinct values a group holds.
+    Each task builds one small theta sketch per group and only sketches are shuffled, so the
+    cost does not depend on how many rows or distinct values a group holds. Sketches skip the
+    empty string, which is therefore counted apart.
     """
-    sketch = F.theta_sketch_agg(F.col(value), lg_nominal_entries)
-    return (df.groupBy(*group_by)
-            .agg(F.theta_sketch_estimate(sketch).cast("double").alias(name)))
+    empty = F.coalesce(F.max((F.col(value).cast("string") == "").cast("int")), F.lit(0))
+    return (F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_nominal_entries)) + empty).cast("double")
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float, name: str = "share") -> DataFrame:

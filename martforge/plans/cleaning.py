@@ -201,14 +201,13 @@ def place_steps(geolocation: DataFrame, customers: DataFrame, sellers: DataFrame
                 materialize: bool = True) -> list[tuple[str, DataFrame]]:
     """The geolocation cleaner as named steps, each the output of the one before.
 
-    Every step reads its input several times (union, membership join and the NULL
-    summary), so the backfilled and the deduplicated tables are checkpointed: later
-    steps then start from stored rows instead of re-deriving the whole chain.
+    The backfilled table is read several times (by the union, the membership join and the
+    NULL summary), so it is stored once; later steps start from the stored rows.
     """
     cust, sell = location_backfill(geolocation, customers, sellers)
     backfilled = _cut(append_rows(append_rows(geolocation, cust), sell), materialize)
     repaired = repair_city_names(backfilled, customers, on_conflict="min")
-    deduped = _cut(dedupe(repaired, [GEO_ZIP]), materialize)
+    deduped = dedupe(repaired, [GEO_ZIP])
     return [("backfill_locations", backfilled), ("repair_city_names_min", repaired),
             ("dedupe_geolocation", deduped)]
 
@@ -262,14 +261,17 @@ class CleanTables:
 
     def _places(self) -> list[tuple[str, DataFrame]]:
         def build():
-            customers, sellers = self.raw["shop_customers"], self.raw["shop_sellers"]
-            steps = place_steps(self.raw["shop_geolocation"], customers, sellers, self.materialize)
-            zip_sell, zip_cust = zip_key_backfill(steps[-1][1], customers, sellers)
-            final = _cut(append_rows(append_rows(steps[-1][1], zip_sell), zip_cust),
-                         self.materialize)
-            return steps + [("backfill_zip_keys", final)]
+            return place_steps(self.raw["shop_geolocation"], self.raw["shop_customers"],
+                               self.raw["shop_sellers"], self.materialize)
         return self._once("places", build)
 
+    def _zip_key_step(self) -> tuple[str, DataFrame]:
+        """The zip-only backfill, for the loss report. After the location backfill it can add
+        nothing: either every zip is present, or a NULL zip blocks all additions."""
+        places = self._places()[-1][1]
+        sell, cust = zip_key_backfill(places, self.raw["shop_customers"], self.raw["shop_sellers"])
+        return "backfill_zip_keys", append_rows(append_rows(places, sell), cust)
+
     def _reviews(self) -> list[tuple[str, DataFrame]]:
         return self._once("reviews", lambda: review_steps(self.raw["shop_reviews"], self["orders"]))
 
@@ -308,7 +310,7 @@ class CleanTables:
             "orders": [("delete_inconsistent_orders", self["orders"])],
             "items": [("collapse_items", self["items"])],
             "reviews": self._reviews(),
-            "geolocation": self._places(),
+            "geolocation": [*self._places(), self._zip_key_step()],
             "translation": [("backfill_categories", self._translation())],
         }
 

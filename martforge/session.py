@@ -45,16 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, keeping a directory the cluster already names."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def write_intermediate(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write an intermediate result once to a new folder under the checkpoint root and
     return it read back, which cuts its lineage. Each call uses a fresh folder, so a

@@ -23,19 +23,27 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, table: str = "table", lenient: bool = False) -> DataFrame:
     """Give ``df`` the declared columns and types while passing extra columns through.
 
-    Declared columns come first, in declared order; a missing one is added as NULL and one
-    of another type is cast. Columns the declaration does not know follow unchanged.
+    Declared columns come first, in declared order, and one of another type is cast. Columns
+    the declaration does not know follow unchanged. A missing column, or a value that does
+    not cast, is an error that names ``table`` and the column; with ``lenient`` it becomes
+    NULL instead.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols: list[Column] = []
     for field in schema.fields:
+        if field.name not in present and not lenient:
+            raise ValueError(f"{table} has no column {field.name}")
         if field.name not in present:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif present[field.name] != field.dataType:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+            value = F.col(field.name).try_cast(field.dataType)
+            if not lenient:
+                message = F.lit(f"{table}.{field.name} holds a value that is no {field.dataType.simpleString()}")
+                value = F.when(F.col(field.name).isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
+            cols.append(value.cast(field.dataType).alias(field.name))
         else:
             cols.append(F.col(field.name))
     declared = {f.name for f in schema.fields}
@@ -45,7 +53,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one of the nine raw tables against its declared schema (extras pass through)."""
-    return conform(read_table(spark, source_dir, name), RAW_SCHEMAS[name])
+    return conform(read_table(spark, source_dir, name), RAW_SCHEMAS[name], name)
 
 
 def read_all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

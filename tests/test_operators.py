@@ -15,7 +15,7 @@ from martforge.operators.grouping import collapse, dedupe, delete_first_n, numbe
 from martforge.operators.membership import (backfill_rows, delete_orphans, mark_members, matching,
                                             orphans, reconcile)
 from martforge.operators.rows import delete_where, distinct_values, drop_missing
-from martforge.operators.sketches import approx_distinct, heavy_hitters
+from martforge.operators.sketches import distinct_estimate, heavy_hitters
 from martforge.sources.tables import append, drop_columns, empty_like, lookup_table, rename
 
 
@@ -223,8 +223,11 @@ def test_distinct_and_schema_helpers(spark):
 def test_sketches_are_exact_for_small_groups_and_close_for_large(spark):
     small = spark.createDataFrame([("s", f"u{i % 40}") for i in range(300)], "g string, u string")
     big = spark.range(0, 200000).select(F.lit("b").alias("g"), (F.col("id") % 150000).cast("string").alias("u"))
-    est = {r.g: r.n for r in approx_distinct(small.unionByName(big), ["g"], "u", "n").collect()}
+    est = {r.g: r.n for r in small.unionByName(big).groupBy("g")
+           .agg(distinct_estimate("u").alias("n")).collect()}
     assert est["s"] == 40
+    few = spark.createDataFrame([("",), ("a",), ("b",), (None,), ("",)], "u string")
+    assert few.agg(distinct_estimate("u")).first()[0] == 3
     assert abs(est["b"] - 150000) / 150000 < 0.05
     skewed = spark.range(0, 1000).select(F.when(F.col("id") < 400, "hot").otherwise(
         F.col("id").cast("string")).alias("k"))
