@@ -48,7 +48,10 @@ def _ratio(positive: str, both: str, n_positive: int, n: int) -> Column:
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, the last for the constant (Newton steps)."""
+    """Weights of a logistic regression, the last for the constant (Newton steps). Without any
+    positive row, the chance is next to nothing for every text."""
+    if not y.any():
+        return np.append(np.zeros(x.shape[1]), -20.0)
     x = np.hstack([x, np.ones((len(x), 1))])
     theta, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], PENALTY)
     ridge[-1] = 1e-3
