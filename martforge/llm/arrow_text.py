@@ -8,7 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+#: Rows that a function turns into Python objects at a time.
+ROWS_AT_ONCE = 512
+
+
+def small_batches(batches: Iterator, rows: int = ROWS_AT_ONCE) -> Iterator:
+    """The same rows in batches of at most ``rows``, so that a worker holds few of them as Python
+    objects. Batches are Arrow arrays, or tuples of them for functions of several columns."""
+    for batch in batches:
+        several = isinstance(batch, tuple)
+        for first in range(0, len(batch[0] if several else batch), rows):
+            yield tuple(a.slice(first, rows) for a in batch) if several else batch.slice(first, rows)
 
 
 def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:

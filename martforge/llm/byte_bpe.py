@@ -24,14 +24,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.llm.arrow_text import small_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids a Python worker remembers; the memory this takes is bounded.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 #: Longer pieces are merged one by one and not remembered.
 SHORT_PIECE_CHARS = 32
 PIECES_AT_ONCE = 4096
-#: Texts turned into one Arrow array at a time.
-ROWS_AT_ONCE = 512
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -223,14 +223,10 @@ class ByteBpe:
         @F.arrow_udf("array<int>")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known, split = piece_ids(key, ranks), regex.compile(pattern).findall
-            for texts in batches:
-                parts = []
-                for first in range(0, max(1, len(texts)), ROWS_AT_ONCE):
-                    ids = known.encode([t or "" for t in texts.slice(first, ROWS_AT_ONCE).to_pylist()], split)
-                    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                    flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
-                    parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, pa.int32())))
-                yield pa.concat_arrays(parts)
+            for texts in small_batches(batches):
+                ids = known.encode([t or "" for t in texts.to_pylist()], split)
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids), pa.int32()))
 
         return encoded(text)
 
@@ -241,7 +237,7 @@ class ByteBpe:
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = {rank: word for word, rank in ranks.value.items()}.__getitem__
-            for lists in batches:
+            for lists in small_batches(batches):
                 yield pa.array((None if not x.is_valid else b"".join(map(token, x.values.to_pylist())) for x in lists),
                                pa.binary())
 

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.llm.arrow_text import mix, prefix_sums, run_bounds, text_chunks
+from martforge.llm.arrow_text import mix, prefix_sums, run_bounds, small_batches, text_chunks
 from martforge.llm.components import connected_components
 from martforge.session import write_intermediate
 
@@ -64,7 +64,7 @@ _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -78,7 +78,7 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Per text the sorted distinct hashes of its ``n``-word sequences. Words are what lies
     between ASCII white space, with A-Z lower-cased. A text of fewer words is one sequence."""
     for data, offsets in text_chunks(texts):
-        up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+        up, down = _powers(1 << max(18, int(len(data)).bit_length()))
         starts, ends = run_bounds(~_SEPARATOR[data], offsets)
         sums = prefix_sums(_CODES[data] * up[:len(data)])
         words = mix((sums[ends] - sums[starts]) * down[starts])
@@ -147,7 +147,7 @@ def ngrams(text: Column | str, n: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in small_batches(batches, 2048):
             yield _lists(list(ngram_sets(texts, n)))
 
     return sets(text)
@@ -161,7 +161,7 @@ def set_keys(text: Column | str, n: int, percent: int) -> Column:
     @F.arrow_udf(kind)
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranges = HashRanges(percent)
-        for texts in batches:
+        for texts in small_batches(batches, 2048):
             sizes, prints, cells = [], [], []
             for grams in ngram_sets(texts, n):
                 sizes.append(len(grams))

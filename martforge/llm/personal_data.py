@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.arrow_text import small_batches
+
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 4000
 ROUNDS = 8
@@ -197,7 +199,7 @@ def find_personal_data(text: Column | str, field: TokenField) -> Column:
     @F.arrow_udf("array<struct<kind:string,start:int,end:int,plain:boolean>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("plain", pa.bool_())])
-        for texts in batches:
+        for texts in small_batches(batches):
             spans = field.spans([t or "" for t in texts.to_pylist()])
             flat = [dict(kind=KINDS[k], start=a, end=b, plain=p) for s in spans for a, b, k, p in s]
             ends = pa.array(np.cumsum([0, *map(len, spans)]), pa.int32())
@@ -212,7 +214,7 @@ def masked(text: Column | str, spans: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def mask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, lists in batches:
+        for texts, lists in small_batches(batches):
             out = []
             for text, spans in zip(texts.to_pylist(), lists.to_pylist()):
                 parts, at = [], 0
