@@ -16,6 +16,9 @@ from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import GEO_ZIP
 from martforge.sources.schemas import NATURAL_KEYS
 
+# Canceled and unavailable.
+LOST_STATUS_CODES = (3, 6)
+
 
 def _zero_money() -> F.Column:
     return F.lit(0).cast("decimal(22,2)")
@@ -81,6 +84,20 @@ def seller_item_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         .cast("decimal(38,2)").alias("freight_value_total"))
 
 
+def seller_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller and final status code: the orders that hold its items, and the share of all its
+    orders that were canceled or unavailable."""
+    clean = cleaned(spark, source_dir)
+    orders = clean["orders"].select("order_id", "order_status_id").distinct()
+    matched = clean["items"].select("seller_id", "order_id").distinct().join(orders, "order_id")
+    lost = F.coalesce(F.col("order_status_id").isin(*LOST_STATUS_CODES), F.lit(False))
+    per_seller = (matched.groupBy("seller_id", "order_id").agg(F.max(lost.cast("int")).alias("lost"))
+                  .groupBy("seller_id").agg(F.count(F.lit(1)).alias("seller_orders"), F.avg("lost").alias("cancellation_rate")))
+    return (matched.groupBy("seller_id", "order_status_id").agg(F.count(F.lit(1)).alias("orders"))
+            .join(per_seller, "seller_id")
+            .select("seller_id", "order_status_id", "orders", "seller_orders", "cancellation_rate"))
+
+
 def category_sales_translated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product category: units and goods value, with the English name if known."""
     clean = cleaned(spark, source_dir)

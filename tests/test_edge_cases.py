@@ -141,3 +141,20 @@ def test_order_without_review_is_absent(spark):
 def test_not_defined_status_only_in_fact(spark):
     dim, fact = _order_world(spark, status="not_defined")
     assert dim.count() == 0 and fact.count() == 12
+
+
+def test_cancellation_counts_each_order_once_per_seller_and_code(spark, tmp_path, odd_dir):
+    """Made-up orders: o1 listed under two codes, o2 with several items, o3 of an unknown status, o9 unknown."""
+    from martforge.jobs.reports import seller_cancellation_rate
+    orders = spark.read.parquet(f"{odd_dir}/shop_orders.parquet").limit(1)
+    items = spark.read.parquet(f"{odd_dir}/shop_order_items.parquet").limit(1)
+    listed = spark.createDataFrame([("o1", "canceled"), ("o1", "created"), ('"o2"', "created"), ("o2", "created"), ("o3", "lost")],
+                                   "order_id string, order_status string")
+    sold = spark.createDataFrame([("o1", "s"), ("o2", "s"), ("o2", "s"), ("o3", "s"), ("o3", "t"), ("o9", "t")], "order_id string, seller_id string")
+    for name, rows, whole in (("shop_orders", listed, orders), ("shop_order_items", sold, items)):
+        rows.join(whole.drop(*rows.columns)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = {(r.seller_id, r.order_status_id): (r.orders, r.seller_orders, round(r.cancellation_rate, 3))
+             for r in seller_cancellation_rate(spark, str(tmp_path)).collect()}
+    created, canceled, unknown = 1, 3, None
+    assert found == {("s", created): (2, 3, 0.333), ("s", canceled): (1, 3, 0.333), ("s", unknown): (1, 3, 0.333),
+                     ("t", unknown): (1, 1, 0.0)}
