@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -236,10 +237,19 @@ class ByteBpe:
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = {rank: word for word, rank in ranks.value.items()}.__getitem__
+            tokens = {rank: token for token, rank in ranks.value.items()}
+            words = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
+            table = np.frombuffer(b"".join(words), np.uint8)
+            length = np.array([len(w) for w in words], np.int64)
+            start = np.cumsum(length) - length
             for lists in small_batches(batches):
-                yield pa.array((None if not x.is_valid else b"".join(map(token, x.values.to_pylist())) for x in lists),
-                               pa.binary())
+                ids = lists.flatten().to_numpy(zero_copy_only=False)
+                ends = np.concatenate([[0], np.cumsum(length[ids])])
+                data = table[np.arange(ends[-1]) + np.repeat(start[ids] - ends[:-1], length[ids])]
+                rows = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+                texts = pa.Array.from_buffers(pa.binary(), len(lists), [
+                    None, pa.py_buffer(ends[rows].astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())])
+                yield pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.binary())) if lists.null_count else texts
 
         return decoded(ids)
 
