@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from martforge.jobs import audits, cleaning, reports, streams, warehouse
+from martforge.jobs import audits, buyers, cleaning, reports, streams, warehouse
 
-_MODULES = (cleaning, audits, warehouse, reports, streams)
+_MODULES = (cleaning, audits, warehouse, reports, buyers, streams)
 _HELPERS = {"write_clean_tables", "build_warehouse", "input_fingerprint", "audit_frames",
             "landing_path"}
 
