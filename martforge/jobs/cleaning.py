@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import parse_datetime_text
 from martforge.functions.ids import strip_quotes, strip_quotes_expr
 from martforge.functions.labels import PAYMENT_CODES, STATUS_CODES, encode_expr
-from martforge.jobs.common import (cleaned, count_rows, expose_raw_views, operational_store,
-                                   raw, retire_raw_view, run_checks)
+from martforge.jobs.common import (cleaned, count_rows, expose_raw, operational_store, raw,
+                                   retire_raw, run_checks)
 from martforge.operators.audits import (duplicate_keys, excess_rows, multi_valued,
                                         outside_domain)
 from martforge.operators.grouping import dedupe, delete_first_n as drop_first_rows
@@ -32,6 +32,16 @@ from martforge.sources.tables import drop_columns, read_table
 FIRST_CUT_REVIEWS = 90
 SECOND_CUT_REVIEWS = 1330
 
+# The steps of the cleaning stage: the tables that are written together, the audits of their raw
+# rows before that and the audits of the written tables after it.
+CLEANING_STEPS = (
+    (("order_status_types", "orders", "payment_types", "payments"),
+     ("repeated_order_ids", "repeated_order_customers"), ("status_out_of_range", "payment_type_out_of_range")),
+    (("items", "products"), ("multi_product_orders",), ("repeated_order_products", "unknown_item_products")),
+    (("reviews", "customers", "sellers", "geolocation", "translation"),
+     ("repeated_customer_ids",), ("null_review_ids",)),
+)
+
 
 def validate_raw_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per expected column of each raw table: present with its declared type, and NULLs.
@@ -167,16 +177,15 @@ def clean_orders(spark: SparkSession, source_dir: str, store_root: str | None =
 def clean_order_items(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """Collapse item rows, audit them and write the collapsed items table.
 
-    The raw item rows are not part of the operational namespace: later steps can only see
-    the collapsed table.
+    Once the collapsed table is committed, the raw item rows leave the operational
+    namespace: later steps can only see the collapsed table.
     """
     items_raw = raw(spark, source_dir, "shop_order_items")
-    expose_raw_views(spark, {"shop_order_items": items_raw})
     stripped = strip_quotes(items_raw, ["order_id", "product_id"])
     run_checks({"multi_product_orders": multi_valued(stripped, "order_id", "product_id")})
     store = operational_store(spark, store_root)
     items = store.write(plan.clean_order_items(items_raw), "items")
-    retire_raw_view(spark, "shop_order_items")
+    retire_raw(store, "shop_order_items")
     run_checks({
         "repeated_order_products": excess_rows(items, ["order_id", "product_id"]),
         "unknown_item_products": orphans(items, raw(spark, source_dir, "shop_products"),
@@ -227,22 +236,27 @@ def clean_all_tables(spark: SparkSession, source_dir: str, store_root: str | Non
     return count_rows(written)
 
 
-def write_clean_tables(spark: SparkSession, source_dir: str, store_root: str | None = None,
-                       audits: bool = True) -> dict[str, DataFrame]:
-    """Clean every raw table, write the results and run the nine audits.
+def write_clean_tables(spark: SparkSession, source_dir: str,
+                       store_root: str | None = None) -> dict[str, DataFrame]:
+    """Clean every raw table step by step, with each step's audits before and after its writes.
 
-    The audits of cleaned tables read the written tables back instead of re-deriving
-    them, so the cleaning work is done once.
+    The raw tables can be read by name in the operational namespace, the raw items only until
+    the collapsed items are committed. The audits of cleaned tables read the written tables
+    back instead of re-deriving them, so the cleaning work is done once.
     """
-    clean = cleaned(spark, source_dir)
-    expose_raw_views(spark, clean.raw)
-    written = write_tables(operational_store(spark, store_root), clean, CLEAN_TABLE_ORDER,
-                           build_id=uuid.uuid4().hex, input_fingerprint="")
-    retire_raw_view(spark, "shop_order_items")
-    if audits:
-        from martforge.jobs.audits import audit_frames
-        run_checks(audit_frames(spark, source_dir, clean, written))
-    return written
+    from martforge.jobs.audits import audit_frames
+    clean, store, build_id = cleaned(spark, source_dir), operational_store(spark, store_root), uuid.uuid4().hex
+    expose_raw(store, source_dir, RAW_SCHEMAS)
+    written: dict[str, DataFrame] = {}
+    for tables, before, after in CLEANING_STEPS:
+        audits = audit_frames(spark, source_dir, clean, written)
+        run_checks({name: audits[name] for name in before})
+        written |= write_tables(store, clean, tables, build_id=build_id, input_fingerprint="")
+        if "items" in tables:
+            retire_raw(store, "shop_order_items")
+        audits = audit_frames(spark, source_dir, clean, written)
+        run_checks({name: audits[name] for name in after})
+    return {name: written[name] for name in CLEAN_TABLE_ORDER}
 
 
 def cities_at_customer_zips(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +54,17 @@ def cleaned(spark: SparkSession, source_dir: str) -> CleanTables:
     return clean_all(spark, raw_all(spark, source_dir))
 
 
-def expose_raw_views(spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-    """Register raw tables as temporary views under their own names for SQL users."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
+def expose_raw(store: TableStore, source_dir: str, names: Iterable[str]) -> None:
+    """Make raw tables readable by name in the store's namespace; their files stay as they are."""
+    store.create_namespace()
+    for name in names:
+        store.spark.sql(f"CREATE OR REPLACE VIEW `{store.database}`.`{name}` AS "
+                        f"SELECT * FROM parquet.`{source_dir.rstrip('/')}/{name}.parquet`")
 
 
-def retire_raw_view(spark: SparkSession, name: str) -> None:
-    """Make a raw table unavailable to SQL once its cleaned replacement is written."""
-    spark.catalog.dropTempView(name)
+def retire_raw(store: TableStore, name: str) -> None:
+    """Take a raw table out of the namespace once its cleaned replacement is committed."""
+    store.spark.sql(f"DROP VIEW IF EXISTS `{store.database}`.`{name}`")
 
 
 def operational_store(spark: SparkSession, root: str | None = None) -> TableStore:

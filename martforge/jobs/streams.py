@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.jobs.common import raw
 from martforge.plans.cleaning import clean_orders
+from martforge.session import write_intermediate
 from martforge.sources.schemas import RAW_SCHEMAS
 from martforge.streaming import cleaning as streams
 
@@ -67,9 +68,10 @@ def stream_dedupe_reviews(spark: SparkSession, source_dir: str,
 
 def stream_orphan_reviews(spark: SparkSession, source_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drop arriving reviews of unknown orders, checked against the cleaned orders."""
+    """Drop arriving reviews of unknown orders. The IDs of the cleaned orders are stored first, so a
+    micro-batch reads them instead of cleaning the orders again."""
     path, reviews = _source(spark, source_dir, "shop_reviews", max_files_per_trigger)
     sink, checkpoint = _locations(spark, "reviews_with_orders", path)
-    orders = clean_orders(raw(spark, source_dir, "shop_orders"))
+    orders = write_intermediate(clean_orders(raw(spark, source_dir, "shop_orders")).select("order_id").distinct(), "known-orders")
     streams.stream_orphan_reviews(reviews, orders, sink, checkpoint)
     return spark.read.parquet(sink)

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martforge.jobs import audits, cleaning, reports, warehouse
+from martforge.jobs.common import OPERATIONAL_DB, expose_raw, operational_store
 from martforge.plans.warehouse import WAREHOUSE_TABLES
 from tests.compare import duck
 
@@ -144,10 +145,22 @@ def test_fact_grain_law(spark, sf001):
         assert not (r.has_payment and r.has_item and r.has_review)
 
 
-def test_clean_order_items_retires_the_raw_items(spark, sf0001):
-    cleaning.clean_order_items(spark, sf0001)
-    names = {t.name for t in spark.catalog.listTables()}
-    assert "shop_order_items" not in names
+@pytest.mark.parametrize("job", [cleaning.clean_order_items, cleaning.clean_all_tables])
+def test_raw_items_are_gone_once_collapsed(spark, sf0001, job):
+    raw_items = f"{OPERATIONAL_DB}.shop_order_items"
+    spark.range(3).createOrReplaceTempView("shop_order_items")
+    expose_raw(operational_store(spark), sf0001, ["shop_order_items"])
+    assert spark.table(raw_items).count() > 0
+    job(spark, sf0001)
+    assert not spark.catalog.tableExists(raw_items)
+    assert spark.table("shop_order_items").count() == 3, "a user's own view stays"
+    spark.catalog.dropTempView("shop_order_items")
+
+
+def test_each_audit_runs_at_one_step():
+    steps = cleaning.CLEANING_STEPS
+    assert sorted(a for _, before, after in steps for a in before + after) == sorted(audits.AUDIT_ORDER)
+    assert sorted(t for tables, _, _ in steps for t in tables) == sorted(cleaning.CLEAN_TABLE_ORDER)
 
 
 def test_review_response_times_rank_error(spark, sf001):
