@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martforge.jobs.common import raw
 from martforge.plans.cleaning import clean_orders
-from martforge.session import write_intermediate
+from martforge.session import shared_warehouse, write_intermediate
 from martforge.sources.schemas import RAW_SCHEMAS
 from martforge.streaming import cleaning as streams
 
@@ -30,7 +30,7 @@ def _locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """Output folder and progress folder of a stream; they sit side by side so that a
     table and the record of what it already holds are always kept (or dropped) together."""
     digest = hashlib.sha256(source.encode()).hexdigest()[:12]
-    base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{STREAM_DB}.db/{name}/{digest}"
+    base = f"{shared_warehouse(spark)}/{STREAM_DB}.db/{name}/{digest}"
     return f"{base}/data", f"{base}/progress"
 
 

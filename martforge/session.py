@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,22 @@ def build_session(master: str | None = None, app_name: str = "martforge",
     return builder.getOrCreate()
 
 
+def shared_warehouse(spark: SparkSession) -> str:
+    """The session's warehouse folder, which all executors must share. On a cluster, Spark's default
+    (a folder on the disk of the machine that started the session) is refused."""
+    path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = path.removeprefix("file:").removeprefix("//") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.sql.warehouse.dir to shared storage; {path} is on one machine")
+    return path
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and streaming state.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the session's checkpoint directory),
     then ``spark.sql.streaming.checkpointLocation``, and only then falls back to a folder
-    inside the session's warehouse directory, which is shared storage on a cluster.
+    inside the session's warehouse directory.
     """
     for key in ("spark.checkpoint.dir", "spark.sql.streaming.checkpointLocation"):
         value = spark.conf.get(key, None)
@@ -42,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    return shared_warehouse(spark) + "/_checkpoints"
 
 
 def write_intermediate(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martforge.session import shared_warehouse
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -51,7 +53,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, database: str, root: str | None = None):
         self.spark = spark
         self.database = database
-        base = (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+        base = (root or shared_warehouse(spark)).rstrip("/")
         self.root = f"{base}/{database}.db"
         self.log_path = f"{self.root}/_commits"
 

@@ -1,10 +1,14 @@
 """Versioned tables: interrupted writes stay invisible and builds resume without repeats."""
 
+import os
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from martforge.jobs import warehouse
 from martforge.plans.warehouse import BuildStopped
+from martforge.session import shared_warehouse
 from martforge.sources.store import TableStore
 
 
@@ -49,3 +53,17 @@ def test_build_resumes_and_matches_uninterrupted(spark, sf0001, tmp_path):
     commits = TableStore(spark, "shop_dwh", root).commits().where(F.col("build_id") == "b")
     per_table = {r.table_name: r["count"] for r in commits.groupBy("table_name").count().collect()}
     assert per_table == {name: 1 for name in resumed}
+
+
+@pytest.mark.parametrize("master,folder,fits", [
+    ("local[4]", f"file:{os.getcwd()}/spark-warehouse", True),
+    ("spark://cluster:7077", f"file:{os.getcwd()}/spark-warehouse", False),
+    ("spark://cluster:7077", "file:/mnt/shared/spark-warehouse", True),
+    ("yarn", "hdfs://names/warehouse/", True)])
+def test_a_cluster_needs_a_shared_warehouse(master, folder, fits):
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=SimpleNamespace(master=master))
+    if fits:
+        assert shared_warehouse(session) == folder.rstrip("/")
+    else:
+        with pytest.raises(ValueError, match="shared storage"):
+            shared_warehouse(session)
