@@ -21,8 +21,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    groups = ngram_join.similar_documents(docs)
+    """One document, that of the smallest id, of each group of near copies: those that share four fifths
+    of their five-word sequences, so that copies with some text added or changed count too."""
+    groups = ngram_join.similar_documents(docs, n=5, percent=80)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 

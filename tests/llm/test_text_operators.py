@@ -31,11 +31,11 @@ def near_copies(rng, n, words=60):
         yield " ".join(copy)
 
 
-def brute_components(texts, percent=90):
+def brute_components(texts, n=3, percent=90):
     sets = []
     for t in texts:
         w = WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)}))
-        sets.append({tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[i:i + n]) for i in range(max(1, len(w) - n + 1))} if w else set())
     parent = list(range(len(texts)))
 
     def root(x):
@@ -51,11 +51,12 @@ def brute_components(texts, percent=90):
     return {i: (len(s), root(i)) for i, s in enumerate(sets)}
 
 
-def test_similar_documents_match_brute_force(spark):
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_similar_documents_match_brute_force(spark, n, percent):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, "A B c", "a b c", "b a c", *near_copies(rng, 120), *near_copies(rng, 30, 200), *near_copies(rng, 40, 25)]
-    found = ngram_join.similar_documents(documents(spark, texts)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts)
+    found = ngram_join.similar_documents(documents(spark, texts), n=n, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_components(texts, n, percent)
 
 
 def test_similar_documents_of_an_empty_table(spark):
