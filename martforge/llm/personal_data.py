@@ -7,8 +7,10 @@ tokens anywhere in the text (the same value but for case, separators and a leadi
 message passing lets a value that is plain in one place be recognised in the others. Plain spans are
 never given up. All other tokens can only have the label *none*, so they need no part in the passing.
 
-Similar tokens are linked each to the next, not all with each other, and all texts of a batch are
-passed together, so work stays in proportion to the text. The field is trained on the plain spans of
+A token is linked to the nearest plain spans of the same value, however far away, and not to all its
+repeats, so the last repeat has the same evidence as the first. Values without a plain span have their
+first token as a hub. All texts of a batch are passed together, so work stays in proportion to the
+text. The field is trained on the plain spans of
 a bounded sample of documents. Null texts count as empty.
 """
 
@@ -95,6 +97,21 @@ def _same(token: str) -> str | None:
         token if token.count(".") == 3 else None)
 
 
+def _links(tokens: list[tuple[int, bool]]) -> Iterator[tuple[int, int]]:
+    """Links among the tokens (node, plain) of one value: from each open one to the plain ones next to it
+    on both sides, or to the first token if none is plain."""
+    if not any(plain for _, plain in tokens):
+        yield from ((tokens[0][0], node) for node, _ in tokens[1:])
+        return
+    for way in (tokens, reversed(tokens)):
+        hub = None
+        for node, plain in way:
+            if plain:
+                hub = node
+            elif hub is not None:
+                yield hub, node
+
+
 class TokenField:
     """Potentials: ``shape`` (a column per label, *none* first), ``near`` and ``alike`` for equal labels of
     adjacent and of similar tokens."""
@@ -112,6 +129,7 @@ class TokenField:
         n, pull = len(edges), np.concatenate([pulls, pulls])[:, None]
         back = np.concatenate([np.arange(n, 2 * n), np.arange(n)])
         message = np.zeros((2 * n, own.shape[1]))
+        heard = ~known[b][:, None]  # many open repeats must not outvote a known label
         for _ in range(ROUNDS if n else 0):
             belief = own.copy()
             np.add.at(belief, b, message)
@@ -119,7 +137,7 @@ class TokenField:
             out = out - out.max(1, keepdims=True)
             # equal labels gain the pull, so a message is log(sum + (e^pull - 1) * own part)
             new = np.log(np.exp(out).sum(1, keepdims=True) + np.expm1(pull) * np.exp(out))
-            message = 0.5 * message + 0.5 * (new - new.mean(1, keepdims=True))
+            message = heard * (0.5 * message + 0.5 * (new - new.mean(1, keepdims=True)))
         np.add.at(own, b, message)
         return own.argmax(1)
 
@@ -141,10 +159,11 @@ class TokenField:
                     pulls.append(self.near)
                 before, same = end, _same(token)
                 if same is not None:
-                    if same in seen:
-                        edges.append((seen[same], node))
-                        pulls.append(self.alike)
-                    seen[same] = node
+                    seen.setdefault(same, []).append((node, kind >= 0))
+            for alike in seen.values():
+                found = list(_links(alike))
+                edges += found
+                pulls += [self.alike] * len(found)
         if shapes:
             known = np.array(plain)
             labels = self.label(np.array(shapes, np.float64), known, np.array(edges, np.int64).reshape(-1, 2), np.array(pulls))

@@ -160,6 +160,18 @@ def test_values_are_recognised_again_in_other_forms_and_masked(spark):
     assert all(r.masked == r.text and not r.spans for i, r in rows.items() if i)
 
 
+def test_a_plain_number_reaches_all_its_repeats():
+    """The numbers are made up for the test."""
+    field = personal_data.TokenField.fit(["+1 (913) 555-3797 then +1 (913) 555-3797 in 20 of 345 cases"] * 50 + ["order 7123456789"] * 25)
+    bare, plain = "it was 9135553797 again; ", "call +1 (913) 555-3797 now; "
+    assert field.spans([bare * 50]) == [[]]
+    for before, after in [(0, 50), (25, 25), (50, 0), (0, 1000)]:
+        text = bare * before + plain + bare * after
+        found = [(text[start:end], kind, known) for start, end, kind, known in field.spans([text])[0]]
+        repeat = ("9135553797", 3, False)
+        assert found == [repeat] * before + [("+1 (913) 555-3797", 3, True)] + [repeat] * after
+
+
 def labelled(spark):
     """Made-up texts: bad ones shout or carry symbols, toxic ones insult."""
     rng = random.Random(6)
