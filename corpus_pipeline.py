@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm import byte_bpe, ngram_join, personal_data, source_mixing, toxicity
 from martforge.llm.queries import table, toxicity_chain
+from martforge.llm.row_keys import with_row_keys
 from martforge.session import write_intermediate
 
 
@@ -22,9 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group of near copies: those that share four fifths
-    of their five-word sequences, so that copies with some text added or changed count too."""
-    groups = ngram_join.similar_documents(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    of their five-word sequences, so that copies with some text added or changed count too.
+
+    Rows without an id take part, and stay if no other row of their group has one. Texts without words
+    are copies of each other only under the same id."""
+    rows = with_row_keys(docs)
+    groups = ngram_join.similar_documents(rows, "_row", n=5, percent=80).join(rows.select("_row", "doc_id"), "_row")
+    blank = F.col("n_shingles") == 0
+    group = [F.when(~blank, F.col("component_id")), F.when(blank, F.col("doc_id")),
+             F.when(blank & F.col("doc_id").isNull(), F.col("_row"))]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy(*[g.alias(f"group_{i}") for i, g in enumerate(group)]).agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.llm.row_keys import with_row_keys
 from martforge.session import write_intermediate
 
 #: A word is a run of anything but ASCII white space.
@@ -84,8 +85,9 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents themselves, each as often as ``mixing_plan`` takes it. Rows without an id take
-    no part."""
-    plan = mixing_plan(docs, id_col, **options).where("copies > 0").select(F.col(id_col).alias("id"), "copies")
-    return (docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc")).join(plan, "id")
-            .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*"))
+    """The documents themselves, each as often as ``mixing_plan`` takes it. Rows without an id, or with
+    that of another row, count as documents of their own."""
+    rows = with_row_keys(docs, id_col)
+    plan = mixing_plan(rows, "_row", **options).where("copies > 0").select("_row", "copies")
+    return (rows.select("_row", F.struct("*").alias("doc")).join(plan, "_row")
+            .select("doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*").select(docs.columns))

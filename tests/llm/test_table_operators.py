@@ -99,6 +99,13 @@ def test_mix_meets_its_targets(spark):
     assert source_mixing.mixing_plan(docs.where("false")).count() == 0
 
 
+def test_mix_takes_rows_with_missing_and_repeated_ids_as_planned(spark):
+    docs = spark.range(400).select(F.when(F.col("id") % 4 > 0, F.col("id") % 20).alias("doc_id"), F.lit("a b c").alias("text"),
+                                   F.lit("s").alias("source"), F.col("id").alias("n"))
+    taken = [r["count"] for r in source_mixing.mix_sources(docs).groupBy("n").count().collect()]
+    assert len(taken) == 400 and set(taken) == {1, 2} and abs(sum(taken) - 600) <= 1
+
+
 def test_components_of_chains_stars_and_pairs(spark):
     chain = [(i, i + 1) for i in range(60)]
     star = [(100, i) for i in range(101, 180)]
