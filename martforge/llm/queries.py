@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import byte_bpe, ngram_join, personal_data, quality_crf, quality_rules, source_mixing, toxicity, vector_top_k
+from martforge.llm import byte_bpe, ngram_join, personal_data, quality_crf, quality_rules, source_mixing, toxicity, vector_top_k, vectors
 
 #: Documents whose labels are kept for measuring: one in this many.
 HELD_OUT = 5
@@ -67,8 +67,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten vectors of the highest inner product with every hundredth vector."""
-    vectors = vector_top_k.scaled(table(spark, source_dir, "embeddings"), "vec_id", "embedding")
-    return vector_top_k.top_k(vectors.where(F.col("id") % 100 == 0), vectors, 10).withColumnRenamed("id", "vec_id")
+    rows = vectors.scaled(table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    return vector_top_k.top_k(rows.where(F.col("id") % 100 == 0), rows, 10).withColumnRenamed("id", "vec_id")
 
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,13 +12,15 @@ Queries and candidates meet in blocks of bounded size, so both may be large tabl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_VECTORS = 8192
-BLOCK_QUERIES = 1024
+from martforge.llm.vectors import in_blocks, list_matrix, stored_once
+
 #: Share of the summed bounds that the essential terms cover, and terms per later probe.
 ESSENTIAL = 0.5
 PROBED_TERMS = 8
@@ -50,19 +52,15 @@ def best_of_shard(query: np.ndarray, terms: np.ndarray, low: np.ndarray, high: n
 
 
 def _search(k: int):
-    def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
-        matrix = lambda t: np.array(t["vector"].to_pylist(), np.float64).reshape(t.num_rows, -1)
-        out: list[tuple] = []
-        if queries.num_rows and shard.num_rows:
-            ids, terms = shard["id"].to_numpy(), np.ascontiguousarray(matrix(shard).T)
-            low, high = terms.min(1), terms.max(1)
-            for query_id, query in zip(queries["id"].to_pylist(), matrix(queries)):
-                rows, score = best_of_shard(query, terms, low, high, k + 1)
-                other = ids[rows] != query_id
-                best = np.lexsort((ids[rows][other], -score[other]))[:k]
-                out.append((np.full(len(best), query_id), ids[rows][other][best], score[other][best].astype(np.int64)))
-        columns = [np.concatenate(c) for c in zip(*out)] or [np.empty(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "id", "score"), columns)))
+    def search(queries: pa.Table, shard: pa.Table, length: int) -> Iterator[tuple]:
+        ids, other_ids = queries["id"].to_numpy(), shard["id"].to_numpy()
+        terms = np.ascontiguousarray(list_matrix(shard["vector"], length).T.astype(np.float64))
+        low, high = terms.min(1), terms.max(1)
+        for query_id, query in zip(ids, list_matrix(queries["vector"], length).astype(np.float64)):
+            rows, score = best_of_shard(query, terms, low, high, k + 1)
+            other = other_ids[rows] != query_id
+            best = np.lexsort((other_ids[rows][other], -score[other]))[:k]
+            yield np.full(len(best), query_id), other_ids[rows][other][best], score[other][best].astype(np.int64)
 
     return search
 
@@ -73,25 +71,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
 
     Both inputs have a whole-number ``id`` and a ``vector`` of whole numbers, small enough for
     scores below 2**53. A candidate with the query's own id takes no part, nor do vectors that are
-    null, empty or hold nulls. All others must have the same length.
+    null or hold nulls. Shorter vectors count as padded with zeros. Of rows with the same id, only
+    the smallest counts.
     """
-    usable = "size(vector) > 0 and not exists(vector, x -> x is null)"
-    queries = queries.select(F.col("id").cast("long"), "vector").where(usable)
-    candidates = candidates.select(F.col("id").cast("long"), "vector").where(usable)
-    n_queries, n_shards = (max(1, -(-df.count() // size)) for df, size in ((queries, BLOCK_QUERIES), (candidates, SHARD_VECTORS)))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    own = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    left = queries.select("id", "vector", own(n_queries).alias("q"), every(n_shards).alias("s"))
-    right = candidates.select("id", "vector", own(n_shards).alias("s"), every(n_queries).alias("q"))
-    found = left.groupBy("q", "s").cogroup(right.groupBy("q", "s")).applyInArrow(
-        _search(k), "query_id bigint, id bigint, score bigint")
+    found = in_blocks(stored_once(queries), stored_once(candidates), ["query_id", "id", "score"], _search(k))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
-
-
-def scaled(vectors: DataFrame, id_col: str, vector_col: str, scale: int = 1024) -> DataFrame:
-    """``id`` and ``vector`` with each component x turned into floor(``scale`` * x); vectors that
-    are null or hold null or non-finite components are left out."""
-    finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.coalesce(finite, F.lit(False))).select(
-        F.col(id_col).alias("id"), F.transform(vector_col, lambda x: F.floor(scale * x.cast("double"))).alias("vector"))

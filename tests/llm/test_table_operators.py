@@ -69,6 +69,8 @@ def test_top_k_is_exact_with_ties(spark):
         expected += [(q, k + 1, i, score[i]) for k, i in enumerate(best)]
     assert [tuple(r) for r in found] == expected
     assert vector_top_k.top_k(df.where("id < 2"), df.where("id < 3"), 10).count() == 4
+    repeated = spark.createDataFrame([(1, [2, 0, 1]), (1, [2, 0, 1]), (2, [3]), (2, [3]), (3, [1, 1, 5])], df.schema)
+    assert [tuple(r) for r in vector_top_k.top_k(repeated.where("id = 1"), repeated).collect()] == [(1, 1, 3, 7), (1, 2, 2, 6)]
     assert vector_top_k.top_k(df.where("false"), df, 10).count() == 0
 
 
