@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,3 +69,37 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     out = np.zeros(len(values) + 1, values.dtype)
     np.cumsum(values, out=out[1:])
     return out
+
+
+ODD = np.uint64(0x9E3779B97F4A7C13)
+
+
+def _byte_codes() -> np.ndarray:
+    """A 64-bit code per byte, the same for A-Z as for a-z."""
+    codes = mix(np.arange(1, 257, dtype=np.uint64) * ODD)
+    codes[65:91] = codes[97:123]
+    return codes
+
+
+BYTE_CODES = _byte_codes()
+_SEPARATOR = np.zeros(256, bool)
+_SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64."""
+    inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
+    ones = np.ones(n + 1, np.uint64)
+    up, down = ones.copy(), ones.copy()
+    up[1:], down[1:] = ODD, inverse
+    return np.cumprod(up), np.cumprod(down)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, and where it starts and ends. Words are what lies between ASCII white
+    space, with A-Z lower-cased."""
+    up, down = _powers(1 << max(18, int(len(data)).bit_length()))
+    starts, ends = run_bounds(~_SEPARATOR[data], offsets)
+    sums = prefix_sums(BYTE_CODES[data] * up[:len(data)])
+    return mix((sums[ends] - sums[starts]) * down[starts]), starts, ends

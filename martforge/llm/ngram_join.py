@@ -23,7 +23,6 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.llm.arrow_text import mix, prefix_sums, run_bounds, small_batches, text_chunks
+from martforge.llm.arrow_text import ODD, mix, prefix_sums, small_batches, text_chunks, word_hashes
 from martforge.llm.components import connected_components
 from martforge.session import write_intermediate
 
@@ -49,42 +48,15 @@ BLOCK_OUTER, BLOCK_MEMBERS = 256, 1024
 #: Columns of the 0/1 matrix that a block multiplies at a time.
 BLOCK_COLUMNS = 4096
 
-_ODD = np.uint64(0x9E3779B97F4A7C13)
-
-
-def _byte_codes() -> np.ndarray:
-    """A 64-bit code per byte, the same for A-Z as for a-z."""
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
-    codes[65:91] = codes[97:123]
-    return codes
-
-
-_CODES = _byte_codes()
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
-
-
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
-    inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
-    ones = np.ones(n + 1, np.uint64)
-    up, down = ones.copy(), ones.copy()
-    up[1:], down[1:] = _ODD, inverse
-    return np.cumprod(up), np.cumprod(down)
-
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Per text the sorted distinct hashes of its ``n``-word sequences. Words are what lies
     between ASCII white space, with A-Z lower-cased. A text of fewer words is one sequence."""
     for data, offsets in text_chunks(texts):
-        up, down = _powers(1 << max(18, int(len(data)).bit_length()))
-        starts, ends = run_bounds(~_SEPARATOR[data], offsets)
-        sums = prefix_sums(_CODES[data] * up[:len(data)])
-        words = mix((sums[ends] - sums[starts]) * down[starts])
+        words, starts, _ = word_hashes(data, offsets)
         grams = words
         for k in range(1, n):
-            grams = mix(grams[:-1] * _ODD + words[k:])
+            grams = mix(grams[:-1] * ODD + words[k:])
         bounds = np.searchsorted(starts, offsets)
         for first, last in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if last - first >= n:
@@ -92,7 +64,7 @@ def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             elif last > first:
                 short = words[first:first + 1]
                 for k in range(first + 1, last):
-                    short = mix(short * _ODD + words[k:k + 1])
+                    short = mix(short * ODD + words[k:k + 1])
                 yield short + np.uint64(last - first)
             else:
                 yield words[:0]
@@ -124,7 +96,7 @@ class HashRanges:
         """One hash per range and division. Ranges without n-grams are left out, unless the set
         has too many of them; then linked sets may agree on nothing else."""
         out = []
-        sums = prefix_sums(mix(grams ^ _ODD))
+        sums = prefix_sums(mix(grams ^ ODD))
         for plan in self.plans(len(grams)) if len(grams) else ():
             m = self.counts[plan]
             if plan not in self.bounds:
@@ -165,7 +137,7 @@ def set_keys(text: Column | str, n: int, percent: int) -> Column:
             sizes, prints, cells = [], [], []
             for grams in ngram_sets(texts, n):
                 sizes.append(len(grams))
-                prints.append((mix(grams).sum(dtype=np.uint64), mix(grams + _ODD).sum(dtype=np.uint64)))
+                prints.append((mix(grams).sum(dtype=np.uint64), mix(grams + ODD).sum(dtype=np.uint64)))
                 cells.append(ranges.keys(grams))
             prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.StructArray.from_arrays(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm import byte_bpe, ngram_join, personal_data, quality_crf, quality_rules, source_mixing, toxicity, vector_top_k, vectors
+from martforge.llm import byte_bpe, class_model, ngram_join, personal_data, quality_crf, quality_rules, source_mixing, toxicity, vector_top_k, vectors
 
 #: Documents whose labels are kept for measuring: one in this many.
 HELD_OUT = 5
@@ -87,3 +87,12 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     field = quality_crf.fit_field(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), quality_crf.quality_score("text", field).alias("score"))
             .withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int")))
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of every document by a model of word classes that is learned from six sevenths of them."""
+    docs = table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = class_model.fit(docs.where(~held_out))
+    return class_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).alias("train_tokens"), "base_score", "score")
