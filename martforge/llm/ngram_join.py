@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.llm.arrow_text import ODD, mix, prefix_sums, small_batches, text_chunks, word_hashes
+from martforge.llm.bloom_filter import maybe_listed
 from martforge.llm.components import connected_components
 from martforge.session import write_intermediate
 
@@ -246,8 +247,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         in_cell.withColumn("plan", F.col("cell").bitwiseAND(F.lit(MOST_PLANS - 1)))
         .withColumn("fullest", F.row_number().over(fullest)).where(F.col("fullest") > spare)
         .selectExpr("cell", "id", "count(*) over (partition by cell) as n").where("n > 1"), "cells")
-    central = members.groupBy("id").agg(F.sum("n").alias("central"))
-    sets = write_intermediate(docs.join(central.select("id"), "id", "left_semi")
+    central = write_intermediate(members.groupBy("id").agg(F.sum("n").alias("central")), "central")
+    near = maybe_listed(docs, central, "id", move_rows=False)  # few texts are left to be moved
+    sets = write_intermediate(near.join(central.select("id"), "id", "left_semi")
                               .select("id", ngrams("text", n).alias("grams")), "sets")
     of = _components(members.join(central, "id").select("cell", "id", "central"), sets, percent)
     first = keyed.where("size > 0").groupBy(*same).agg(F.min("id").alias("first"))

@@ -1,9 +1,8 @@
 """Judges URLs by host and path rules and by a list of blocked URLs.
 
 The list may be far larger than memory. Its canonical URLs are put into a blocked Bloom filter:
-a hash picks one block, and all bits of a URL lie in that block. A URL whose bits are not all
-set is certainly not listed. The few others are looked up in the list by an exact hash join,
-which removes the false positives. Everything is built-in DataFrame functions.
+a URL whose bits are not all set is certainly not listed. The few others are looked up in the list
+by an exact hash join, which removes the false positives. Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,12 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martforge.llm.bloom_filter import maybe_listed
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: The filter is broadcast, so it never has more blocks than this (8 MB); with a longer list,
-#: more URLs pass on to the exact join, and results stay the same.
-MOST_BLOCKS = 1 << 18
-URLS_PER_BLOCK = 16
-WORDS = 4
 #: Query parameters that only tell where a visitor came from.
 TRACKING = r"^(utm_[a-z]*|ref|gclid|fbclid)="
 
@@ -61,24 +57,10 @@ def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
         for r in longest], F.lit(None).cast("struct<verdict:string,rule:string>"))
 
 
-def _block_and_bits(url: str, blocks: int) -> list[Column]:
-    """The block of a URL, and two bits in each of the block's words."""
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(url, F.lit(seed)), F.lit(64)).cast("int"))
-            for seed in range(2 * WORDS)]
-    return [F.pmod(F.xxhash64(url), F.lit(blocks)).alias("block"),
-            *[bits[i].bitwiseOR(bits[WORDS + i]).alias(f"bits_{i}") for i in range(WORDS)]]
-
-
 def listed(urls: DataFrame, url_list: DataFrame) -> DataFrame:
     """The distinct ``url`` values of ``urls`` that are in ``url_list`` (column ``url``; both canonical)."""
     url_list = url_list.select("url").where("url is not null").distinct()
-    blocks = max(1, min(MOST_BLOCKS, -(-url_list.count() // URLS_PER_BLOCK)))
-    bloom = (url_list.select(*_block_and_bits("url", blocks)).groupBy("block")
-             .agg(*[F.bit_or(f"bits_{i}").alias(f"word_{i}") for i in range(WORDS)]))
-    set_bits = " and ".join(f"word_{i} & bits_{i} = bits_{i}" for i in range(WORDS))
-    possible = (urls.select("url").where("url is not null").select("url", *_block_and_bits("url", blocks))
-                .join(F.broadcast(bloom), "block").where(set_bits).select("url").distinct())
-    return possible.join(url_list, "url", "left_semi")
+    return maybe_listed(urls.select("url"), url_list, "url").distinct().join(url_list, "url", "left_semi")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_list: DataFrame, url_col: str = "url") -> DataFrame:

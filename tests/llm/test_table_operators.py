@@ -4,9 +4,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm import chat_formatting, components, source_mixing, url_filters, vector_top_k
+from martforge.llm import bloom_filter, chat_formatting, components, source_mixing, url_filters, vector_top_k
 
 
 def test_urls_are_judged_by_the_longest_rule_or_the_list(spark):
@@ -22,7 +23,9 @@ def test_urls_are_judged_by_the_longest_rule_or_the_list(spark):
     assert [(r.host, r.path) for r in rows if r.url and r.url.startswith("HTTPS")] == [(found[1].lower(), found[2])]
 
 
-def test_bloom_filter_loses_no_listed_url(spark):
+@pytest.mark.parametrize("most_sent", [0, 1 << 18])
+def test_bloom_filter_loses_no_listed_url(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(bloom_filter, "MOST_SENT", most_sent)
     urls = spark.range(20_000).select(F.concat(F.lit("h/"), "id").alias("url"))
     assert url_filters.listed(urls, urls.where("url like '%7'")).count() == 2_000
     assert url_filters.listed(urls, urls.where("false")).count() == 0
