@@ -16,7 +16,7 @@ from martforge.session import write_intermediate
 MONEY = "decimal(38,2)"
 
 
-def _purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+def purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned orders with the person and zip of each customer row they belong to."""
     clean = cleaned(spark, source_dir)
     people = (clean["customers"].where(F.col("customer_unique_id").isNotNull())
@@ -28,7 +28,7 @@ def _purchases(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month of first purchase, the share of its buyers who buy in each later month."""
     at = F.col("order_purchase_timestamp")
-    months = (_purchases(spark, source_dir).groupBy("customer_unique_id")
+    months = (purchases(spark, source_dir).groupBy("customer_unique_id")
               .agg(F.collect_set(F.year(at) * 12 + F.month(at) - 1).alias("months"))
               .select(F.array_min("months").alias("first"), F.explode("months").alias("month")))
     buyers = months.groupBy("first", "month").agg(F.count("*").alias("buyers"))
@@ -61,7 +61,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 by how recently, how often and for how much they bought."""
     paid = (cleaned(spark, source_dir)["payments"].distinct().groupBy("order_id")
             .agg(F.sum("payment_value").alias("paid")))
-    orders = (_purchases(spark, source_dir).groupBy("customer_unique_id", "order_id")
+    orders = (purchases(spark, source_dir).groupBy("customer_unique_id", "order_id")
               .agg(F.max(F.to_date("order_purchase_timestamp")).alias("day")))
     people = write_intermediate(
         orders.join(paid, "order_id", "left").groupBy("customer_unique_id")
@@ -80,7 +80,7 @@ def customer_address_history(spark: SparkSession, source_dir: str, store_root: s
 
     Of several zips at one time the smallest counts; returning to an earlier zip starts a new version.
     """
-    seen = (_purchases(spark, source_dir).groupBy("customer_unique_id", F.col("order_purchase_timestamp").alias("valid_from"))
+    seen = (purchases(spark, source_dir).groupBy("customer_unique_id", F.col("order_purchase_timestamp").alias("valid_from"))
             .agg(F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix")))
     by_time = Window.partitionBy("customer_unique_id").orderBy("valid_from")
     zip_code = F.col("customer_zip_code_prefix")

@@ -112,6 +112,14 @@ def audit_unknown_labels(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("source", "label", "rows"))
 
 
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Orders and reviews that cleaning deletes for their content, with each reason. The rows are also written
+    with all their columns to ``rejected_rows``, so that they can be corrected at the source."""
+    rejected = plan.rejected_rows(raw(spark, source_dir, "shop_orders"), raw(spark, source_dir, "shop_reviews"))
+    written = operational_store(spark, store_root).write(rejected, "rejected_rows")
+    return written.select("table_name", "review_id", strip_quotes_expr("order_id").alias("order_id"), "reason")
+
+
 def delete_inconsistent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw orders without delivered orders lacking a delivery date or shipped orders
     lacking a carrier date."""

@@ -16,6 +16,7 @@ from martforge.jobs.common import raw
 from martforge.plans.cleaning import clean_orders
 from martforge.session import shared_warehouse, write_intermediate
 from martforge.sources.schemas import RAW_SCHEMAS
+from martforge.sources.store import TableStore
 from martforge.streaming import cleaning as streams
 
 STREAM_DB = "shop_streams"
@@ -75,3 +76,13 @@ def stream_orphan_reviews(spark: SparkSession, source_dir: str,
     orders = write_intermediate(clean_orders(raw(spark, source_dir, "shop_orders")).select("order_id").distinct(), "known-orders")
     streams.stream_orphan_reviews(reviews, orders, sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+def stream_unpaid_orders(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow orders and payments as their files arrive; returns the orders that nobody has paid for yet, which are
+    also written to the streams' namespace."""
+    path, orders = _source(spark, source_dir, "shop_orders", max_files_per_trigger)
+    _, payments = _source(spark, source_dir, "shop_payments", max_files_per_trigger)
+    sink, checkpoint = _locations(spark, "order_events", path)
+    streams.stream_order_events(orders, payments, sink, checkpoint)
+    return TableStore(spark, STREAM_DB).write(streams.unpaid_orders(spark.read.parquet(sink)), "unpaid_orders")

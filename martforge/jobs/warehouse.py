@@ -11,8 +11,9 @@ from martforge.functions.dates import calendar_columns
 from martforge.jobs.common import SCHEMA_DB, cleaned, count_rows, raw, raw_all, warehouse_store
 from martforge.plans import warehouse as wh
 from martforge.plans.cleaning import CleanTables, clean_all
+from martforge.sources.schemas import RAW_TABLES
 from martforge.sources.store import TableStore
-from martforge.sources.tables import read_table
+from martforge.sources.tables import read_table, table_path
 
 
 def calendar_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,11 +68,10 @@ def fact_sales(spark: SparkSession, source_dir: str, store_root: str | None = No
 
 def input_fingerprint(spark: SparkSession, source_dir: str, *params: object) -> str:
     """Digest of the raw input files (name, size and time of change) and the build parameters."""
-    from martforge.sources.schemas import RAW_TABLES
-    stats = ("file_path", "file_size", "file_modification_time")
-    files = [read_table(spark, source_dir, t).select(*[F.col(f"_metadata.{s}") for s in stats]).distinct()
-             .agg(F.count("*"), F.sum(F.xxhash64(*stats).cast("decimal(38,0)"))).first() for t in RAW_TABLES]
-    return wh.fingerprint(tuple(str(tuple(f)) for f in files), params)
+    files = (spark.read.format("binaryFile").load([table_path(source_dir, t) for t in RAW_TABLES])
+             .select("path", "length", "modificationTime"))  # without their content, files are only listed
+    found = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return wh.fingerprint(str(tuple(found)), params)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, store_root: str | None = None,

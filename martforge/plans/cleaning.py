@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import ANSWER_TIME_JUNK, CREATION_DATE_JUNK, matches_any
-from martforge.functions.ids import blank_expr, strip_quotes
+from martforge.functions.ids import blank_expr, strip_quotes, strip_quotes_expr
 from martforge.functions.labels import (PAYMENT_CODES, PAYMENT_LOOKUP_ROWS, STATUS_CODES,
                                         STATUS_LOOKUP_ROWS, encode_expr, label_is)
 from martforge.operators.grouping import collapse, dedupe
@@ -35,12 +35,16 @@ GEO_ZIP = "geolocation_zip_code_prefix"
 
 # --- orders -------------------------------------------------------------------------
 
-def delete_inconsistent_orders(orders: DataFrame) -> DataFrame:
-    """Delete delivered orders without a customer delivery date and shipped orders
-    without a carrier date. NULL or unknown statuses never delete."""
-    cond = ((label_is("order_status", "delivered") & F.col("order_delivered_customer_date").isNull())
+def inconsistent_order() -> Column:
+    """TRUE for delivered orders without a customer delivery date and shipped orders without a carrier
+    date; never TRUE for NULL or unknown statuses."""
+    return ((label_is("order_status", "delivered") & F.col("order_delivered_customer_date").isNull())
             | (label_is("order_status", "shipped") & F.col("order_delivered_carrier_date").isNull()))
-    return delete_where(orders, cond)
+
+
+def delete_inconsistent_orders(orders: DataFrame) -> DataFrame:
+    """Delete orders whose status lacks its date."""
+    return delete_where(orders, inconsistent_order())
 
 
 def encode_order_status(orders: DataFrame) -> DataFrame:
@@ -149,6 +153,25 @@ def clean_reviews(reviews: DataFrame, clean_orders_df: DataFrame) -> DataFrame:
     return review_steps(reviews, clean_orders_df)[-1][1]
 
 
+def _with_reasons(rows: DataFrame, reasons: dict[str, Column]) -> DataFrame:
+    """Each row once for every reason that applies to it."""
+    given = F.array(*[F.when(condition, F.lit(reason)) for reason, condition in reasons.items()])
+    return rows.withColumn("reason", F.explode(F.array_compact(given)))
+
+
+def rejected_rows(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Raw orders and reviews that cleaning deletes for their content, once for each ``reason``, with
+    ``table_name`` and all columns as delivered. Every row is judged on its own, before any deduplication."""
+    bad_orders = _with_reasons(orders, {"delete_inconsistent_orders": inconsistent_order()})
+    known = mark_members(reviews.withColumn("__id", strip_quotes_expr("order_id")), clean_orders(orders), "__id", "order_id")
+    bad_reviews = _with_reasons(known, {
+        "drop_missing_keys": blank_expr("review_id") | blank_expr("__id"),
+        "purge_bad_creation_dates": ~creation_date_ok(), "purge_bad_answer_timestamps": ~answer_time_ok(),
+        "delete_orphan_reviews": F.col("__id").isNotNull() & ~F.col("__hit")}).drop("__id", "__hit")
+    return (bad_orders.withColumn("table_name", F.lit("orders"))
+            .unionByName(bad_reviews.withColumn("table_name", F.lit("reviews")), allowMissingColumns=True))
+
+
 # --- places -------------------------------------------------------------------------
 
 def location_backfill(geolocation: DataFrame, customers: DataFrame,

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions.ids import strip_quotes
 from martforge.operators.membership import delete_orphans
-from martforge.plans.cleaning import ITEM_GROUP_KEYS, clean_orders
+from martforge.plans.cleaning import ITEM_GROUP_KEYS, clean_orders, clean_payments
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -75,6 +75,27 @@ def stream_orphan_reviews(reviews: DataFrame, orders: DataFrame, sink: str, chec
     _append_files(delete_orphans(stripped, orders, "order_id", "order_id"), sink, checkpoint)
 
 
+def stream_order_events(orders: DataFrame, payments: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append the purchase time of each arriving order and a mark for each payment, whatever its type or value.
+
+    Both sources belong to one query, so one record of progress covers them.
+    """
+    bought = clean_orders(orders).select("order_id", F.col("order_purchase_timestamp").alias("purchased_at"), F.lit(False).alias("paid"))
+    paid = clean_payments(payments).select("order_id", F.lit(None).cast("timestamp_ntz").alias("purchased_at"), F.lit(True).alias("paid"))
+    _append_files(bought.unionByName(paid), sink, checkpoint)
+
+
+def unpaid_orders(events: DataFrame) -> DataFrame:
+    """Orders without a payment so far, with their earliest purchase time.
+
+    Only a minimum and a maximum are taken per order, so the order in which rows arrived and repeated rows make no
+    difference, and no state has to wait for late payments.
+    """
+    return (events.where("order_id IS NOT NULL").groupBy("order_id")
+            .agg(F.min("purchased_at").alias("purchased_at"), F.max("paid").alias("paid"))
+            .where("NOT paid").select("order_id", "purchased_at"))
+
+
 def stream_collapse_items(items: DataFrame, update_log: str, checkpoint: str) -> None:
     """Keep a product counter per item group in state and log every updated group."""
     stripped = strip_quotes(items, ["order_id", "product_id"])
@@ -125,10 +146,12 @@ def compact_items(spark: SparkSession, update_log: str, snapshots) -> None:
     """Fold the update log into a new snapshot version of the items table.
 
     The snapshot records the last micro-batch it includes, so later reads combine it with
-    newer log partitions only. Old log partitions and snapshots are left in place.
+    newer log partitions only. The newest micro-batch may still be being written, so it is left
+    to the next snapshot. Old log partitions and snapshots are left in place.
     """
-    upto = (spark.read.parquet(update_log).agg(F.max(F.col("batch_id").cast("long")))
-            .first()[0])
+    batch = F.col("batch_id").cast("long")
+    log = spark.read.parquet(update_log)
+    upto = log.where(batch < log.agg(F.max(batch)).scalar()).agg(F.max(batch)).first()[0]
     if upto is None:
         return
     current = _items_with_batch(spark, update_log, snapshots).where(F.col("batch_id") <= upto)

@@ -1,6 +1,7 @@
 """Versioned tables: interrupted writes stay invisible and builds resume without repeats."""
 
 import os
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -21,6 +22,46 @@ def test_write_read_and_replace(spark, tmp_path):
     assert spark.table("store_test.t").count() == 5
 
 
+def test_appended_rows_join_those_before(spark, tmp_path):
+    store = TableStore(spark, "store_append", str(tmp_path))
+    with pytest.raises(ValueError, match="no version"):
+        store.append(spark.range(1), "t")
+    store.write(spark.range(3).withColumn("x", F.lit("a")), "t", build_id="one")
+    store.append(spark.range(3, 5).select(F.lit("b").alias("x"), "id"), "t", build_id="two")
+    assert sorted(map(tuple, spark.table("store_append.t").collect())) == [(0, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "b")]
+    assert store.read("t").count() == 5 and store.read("t", "one").count() == 3
+    assert store.read("t", "two", added_only=True).count() == 2
+    store.write(spark.range(1), "t")
+    assert store.read("t").count() == 1 == spark.table("store_append.t").count()
+
+
+def test_readers_always_find_a_table_that_is_replaced(spark, tmp_path):
+    store = TableStore(spark, "store_replace", str(tmp_path))
+    store.write(spark.range(2), "t")
+    stop, missing = threading.Event(), []
+
+    def read():
+        while not stop.is_set():
+            if not spark.catalog.tableExists("store_replace.t"):
+                missing.append(1)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for _ in range(5):
+        store.write(spark.range(2), "t")
+    stop.set()
+    reader.join()
+    assert not missing
+
+
+def test_partitioned_table_without_rows(spark, tmp_path):
+    store = TableStore(spark, "store_empty", str(tmp_path))
+    store.write(spark.range(3).withColumn("month", F.lit("2017-01")).where("id > 5"), "t", partition_by=["month"])
+    assert spark.table("store_empty.t").count() == 0 == store.read("t").count()
+    store.write(spark.range(3).withColumn("month", F.lit("2017-01")), "t", partition_by=["month"])
+    assert {tuple(r) for r in spark.table("store_empty.t").collect()} == {(i, "2017-01") for i in range(3)}
+
+
 def test_interrupted_write_is_invisible(spark, tmp_path):
     store = TableStore(spark, "store_stop", str(tmp_path))
     store.write(spark.range(2), "t", build_id="b1")

@@ -92,3 +92,22 @@ def test_item_counters_compact_into_snapshots(spark, odd_dir, tmp_path):
     expected = cleaned(spark, odd_dir)["items"]
     assert same_bag(streams.current_items(spark, log, snapshots), expected)
     assert same_bag(streams.current_items(spark, log), expected)
+
+
+def test_unpaid_orders_leave_when_their_payment_arrives(spark, odd_dir, tmp_path):
+    landing, log, cp = str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "cp")
+    orders, payments = land(spark, odd_dir, "shop_orders"), land(spark, odd_dir, "shop_payments")
+    os.makedirs(f"{landing}/payments")
+    waiting = []
+    for i in range(5):  # the stream stops after each batch; half of the payments come before their orders
+        if i < 4:
+            orders[i].write.parquet(f"{landing}/orders/batch{i}")
+            payments[3 - i].write.parquet(f"{landing}/payments/batch{i}")
+        read = lambda name: streams.read_stream(spark, f"{landing}/{name}/*", RAW_SCHEMAS[f"shop_{name}"], 1)
+        streams.stream_order_events(read("orders"), read("payments"), log, cp)
+        waiting.append({r.order_id for r in streams.unpaid_orders(spark.read.parquet(log)).collect()})
+    clean = cleaned(spark, odd_dir)
+    expected = (clean["orders"].join(clean["payments"], "order_id", "left_anti").groupBy("order_id")
+                .agg(F.min("order_purchase_timestamp").alias("purchased_at")))
+    assert same_bag(streams.unpaid_orders(spark.read.parquet(log)), expected) and expected.count() > 0
+    assert waiting[0] - waiting[-1] and waiting[-2] == waiting[-1]
