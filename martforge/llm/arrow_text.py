@@ -10,17 +10,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 18
-#: Rows that a function turns into Python objects at a time.
+#: Rows, and bytes, that a function turns into Python objects at a time.
 ROWS_AT_ONCE = 512
+BYTES_AT_ONCE = 1 << 23
 
 
 def small_batches(batches: Iterator, rows: int = ROWS_AT_ONCE) -> Iterator:
-    """The same rows in batches of at most ``rows``, so that a worker holds few of them as Python
-    objects. Batches are Arrow arrays, or tuples of them for functions of several columns."""
+    """The same rows in batches of at most ``rows`` and about ``BYTES_AT_ONCE``, so that a worker holds few of them
+    as Python objects. Batches are Arrow arrays or record batches, or tuples of arrays for functions of several columns."""
     for batch in batches:
-        several = isinstance(batch, tuple)
-        for first in range(0, len(batch[0] if several else batch), rows):
-            yield tuple(a.slice(first, rows) for a in batch) if several else batch.slice(first, rows)
+        parts = batch if isinstance(batch, tuple) else (batch,)
+        first, n = 0, parts[0].num_rows if isinstance(batch, pa.RecordBatch) else len(parts[0])
+        while first < n:
+            step = min(rows, n - first)
+            while step > 1 and sum(p.slice(first, step).nbytes for p in parts) > BYTES_AT_ONCE:
+                step //= 2
+            some = tuple(p.slice(first, step) for p in parts)
+            yield some if isinstance(batch, tuple) else some[0]
+            first += step
 
 
 def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -31,6 +31,7 @@ TRAINING_DOCUMENTS = 4000
 ROUNDS = 8
 #: Digits that similar numbers share at their end, and characters between adjacent tokens.
 SAME_DIGITS = 9
+MOST_DIGITS = 19
 ADJACENT = 2
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
@@ -38,7 +39,12 @@ _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\s,;:<>\"'|#*$&!?=]*[0-9@][^\s,;:<>\"'|#*$&!?=]*")
+_INNER = r"\s,;:<>\"'|#*$&!?="  # characters that end a token
+#: A token starts where the character before it ended one, so each stretch of text is tried once.
+_TOKEN = re.compile(rf"(?<![^{_INNER}])[^{_INNER}0-9@]*+[0-9@][^{_INNER}]*+")
+#: Groups of digits with at most one space, dot or hyphen between them.
+_GROUPS = re.compile(r"\(?[0-9]++\)?(?:[\x20.-]?\(?[0-9]++\)?)+")
+_GROUP = re.compile(r"\(?([0-9]+)\)?")
 N_SHAPES = 12
 Span = tuple[int, int, int]
 
@@ -54,9 +60,9 @@ def plain_spans(text: str) -> list[Span]:
     for m in _DOMAIN.finditer(text):
         # the local part is the run of its characters before the @; scanning it backwards keeps this linear
         run = _LOCAL.match(text[last:m.start()][::-1]).end()
+        last = m.end() if run else m.start() + 1
         if run:
             found.append((m.start() - run, m.end(), 0))
-            last = m.end()
     for m in _IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
             found.append((*m.span(), 1))
@@ -70,8 +76,38 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _spaced_repeats(text: str, plain: list[Span]) -> Iterator[Span]:
+    """Numbers in several groups that repeat a plain one, perhaps without its first digits, with kind -1."""
+    known = {}
+    for start, end, kind in plain:
+        if KINDS[kind] in ("card", "phone"):
+            digits = "".join(filter(str.isdigit, text[start:end]))
+            known[digits[-SAME_DIGITS:]] = digits
+    at, covered = 0, 0
+    for chain in _GROUPS.finditer(text) if known else ():
+        while at < len(plain) and plain[at][0] < chain.end():
+            covered = max(covered, plain[at][1])
+            at += 1
+        groups = [g for g in _GROUP.finditer(text, *chain.span()) if g.start() >= covered]
+        first = 0
+        while first < len(groups):
+            digits, last = "", first
+            while last < len(groups) and len(digits) < MOST_DIGITS:
+                digits += groups[last][1]
+                last += 1
+                if len(digits) >= SAME_DIGITS and known.get(digits[-SAME_DIGITS:], "").endswith(digits):
+                    if last - first > 1:
+                        yield groups[first].start(), groups[last - 1].end(), -1
+                    first = last - 1
+                    break
+            first += 1
+
+
 def _other_tokens(text: str, plain: list[Span]) -> Iterator[Span]:
     """Tokens with a digit or ``@`` outside plain spans, with kind -1."""
+    spaced = list(_spaced_repeats(text, plain))
+    yield from spaced
+    plain = sorted([*plain, *spaced])
     at, covered = 0, 0
     for m in _TOKEN.finditer(text):
         while at < len(plain) and plain[at][0] < m.end():

@@ -3,6 +3,7 @@
 import collections
 import os
 import random
+import time
 import re
 
 import numpy as np
@@ -172,6 +173,23 @@ def test_a_plain_number_reaches_all_its_repeats():
         assert found == [repeat] * before + [("+1 (913) 555-3797", 3, True)] + [repeat] * after
 
 
+def test_spaced_repeats_of_a_plain_number_are_found():
+    """The numbers are made up for the test."""
+    field = personal_data.TokenField.fit(["+1 (913) 555-3797 then +1 (913) 555-3797 in 20 of 345 cases"] * 50 + ["order 7123456789"] * 25)
+    text = "+1 913 555 3797, then 913 555 3797 or (913) 555-3797 or 9135553797; 5 913 555 3797 but 12 345 6789 and 913 555"
+    found = [text[s[0]:s[1]] for s in field.spans([text])[0]]
+    assert found == ["+1 913 555 3797", "913 555 3797", "(913) 555-3797", "9135553797", "913 555 3797"]
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000, "\u4e2d" * 1_000_000, " @site.com" * 100_000, "1 " * 500_000, "+1 913 555 3797 " + "913 " * 250_000,
+                                  "a.b" * 300_000 + "@"])
+def test_long_texts_take_seconds(text):
+    field = personal_data.TokenField.fit(["+1 (913) 555-3797 then 12"])
+    began = time.process_time()
+    field.spans([text])
+    assert time.process_time() - began < 20
+
+
 def labelled(spark):
     """Made-up texts: bad ones shout or carry symbols, toxic ones insult."""
     rng = random.Random(6)
