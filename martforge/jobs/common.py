@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.operators.audits import STANDS_FOR
 from martforge.plans.cleaning import CleanTables, clean_all
 from martforge.sources.store import TableStore
 from martforge.sources.schemas import RAW_SCHEMAS
@@ -77,8 +78,10 @@ def warehouse_store(spark: SparkSession, root: str | None = None) -> TableStore:
 
 def count_rows(frames: Mapping[str, DataFrame], name_col: str = "table_name",
                count_col: str = "row_count") -> DataFrame:
-    """One row per frame with its row count, as a single union of aggregates."""
-    parts = [df.agg(F.count(F.lit(1)).alias(count_col)).select(F.lit(name).alias(name_col), count_col)
+    """One row per frame with its row count, as a single union of aggregates. Rows of ``excess_rows``
+    count as those they stand for."""
+    rows = lambda df: F.coalesce(F.sum(STANDS_FOR), F.lit(0)) if STANDS_FOR in df.columns else F.count(F.lit(1))
+    parts = [df.agg(rows(df).alias(count_col)).select(F.lit(name).alias(name_col), count_col)
              for name, df in frames.items()]
     out = parts[0]
     for p in parts[1:]:

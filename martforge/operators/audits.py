@@ -38,11 +38,14 @@ def outside_domain(df: DataFrame, column: str, allowed: Sequence[int],
     return df.where(F.coalesce(cond, F.lit(False)))
 
 
-def excess_rows(df: DataFrame, keys: Sequence[str], name: str = "rn") -> DataFrame:
-    """The keys and numbers 2..k of each group of k rows, for audits that only count: no row is
-    numbered, so a hot group costs one counter per task."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("__n")).where("__n > 1")
-            .select(*keys, F.explode(F.sequence(F.lit(2), "__n")).alias(name)))
+#: Column that says for how many rows a row stands.
+STANDS_FOR = "stands_for"
+
+
+def excess_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group of several rows once, standing for all but its first row, for audits that only count:
+    no row is numbered, so a hot group costs one counter per task."""
+    return (df.groupBy(*keys).agg((F.count(F.lit(1)) - 1).alias(STANDS_FOR)).where(F.col(STANDS_FOR) > 0))
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str], name: str = "rn") -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.jobs import audits, cleaning, warehouse
+from martforge.jobs.common import count_rows
 from martforge.operators.audits import excess_rows
 from martforge.operators.grouping import number_rows, ordered_positions
 from martforge.sources.schemas import RAW_SCHEMAS
@@ -50,7 +51,9 @@ def test_duplicate_audit_agrees_with_a_grouped_count(small_partitions, odd_dir):
 
 def test_excess_rows_counts_each_row_after_the_first(spark):
     df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "k string")
-    assert sorted((str(r.k), r.rn) for r in excess_rows(df, ["k"]).collect()) == [("None", 2), ("a", 2), ("a", 3)]
+    assert sorted((str(r.k), r.stands_for) for r in excess_rows(df, ["k"]).collect()) == [("None", 1), ("a", 2)]
+    counts = count_rows({"some": excess_rows(df, ["k"]), "none": excess_rows(df.limit(0), ["k"]), "all": df})
+    assert {r.table_name: r.row_count for r in counts.collect()} == {"some": 3, "none": 0, "all": df.count()}
 
 
 def test_a_missing_or_unreadable_column_is_an_error(spark, sf0001):
