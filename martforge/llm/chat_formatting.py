@@ -1,10 +1,14 @@
 r"""Formats conversations as training texts that fit a token budget.
 
-A conversation becomes one or more windows of whole turns. Prefix sums of the turns' tokens
-place each turn on a grid of ``budget`` tokens: turns within one step share a window, and a turn
-that crosses a step has its own, so a window holds more new tokens than the budget only if a
-single turn does. Later windows repeat the opening system turn and up to ``history`` tokens of
-the turns before them. Repeated turns are masked, so each assistant text is a target once.
+A conversation becomes one or more windows of whole turns. The opening system turn and ``history`` tokens
+are set aside from the budget. Prefix sums of the other turns' tokens place each turn on a grid of what
+is left: turns within one step share a window, and a turn that crosses a step has its own. Later windows
+repeat the system turn and up to ``history`` tokens of the turns before them, unless a long turn needs the
+room. So a window exceeds the budget only if its single new turn does. A system turn of more than half the
+budget isn't repeated. Repeated turns are masked, so each assistant text is a target once.
+
+Tokens are counted as UTF-8 bytes unless a count is given. No byte-level vocabulary needs more, whatever the
+script, so the budget holds with all of them.
 
 A turn is written as ``<|im_start|>role\ntext<|im_end|>\n``. Control strings inside roles and
 texts get a backslash after their first character (one more if they have some), and reading
@@ -23,9 +27,6 @@ from pyspark.sql import functions as F
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 #: What follows the first character of control strings of common chat templates.
 CONTROL = r"\|[A-Za-z_]+\|>|/?s>|/?INST\]|/?SYS>>|<SYS>>|</SYS>>"
-TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]"
-#: Tokens of the marks around a turn.
-MARKS = 6
 
 
 def escape(text: Column) -> Column:
@@ -36,28 +37,42 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({CONTROL})", "$1$2$3")
 
 
-def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 512, conv_col: str = "conv_id",
-                         turn_col: str = "turn", role_col: str = "role", text_col: str = "text") -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = 8192, history: int = 1024, conv_col: str = "conv_id",
+                         turn_col: str = "turn", role_col: str = "role", text_col: str = "text", tokens: Column | None = None) -> DataFrame:
     """One row per window: the conversation, ``window`` (from 0), ``formatted`` text, and ``turns``,
     an array with the place of each turn's text in it: ``start`` and ``length`` of role and text
-    (code points, from 0), ``repeated`` and ``target`` (whether the loss counts it)."""
-    turns = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"),
-                         F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    turns = turns.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + MARKS)
+    (code points, from 0), ``repeated`` and ``target`` (whether the loss counts it).
+
+    ``tokens`` may count the tokens of each turn with its marks."""
+    role, text = F.coalesce(role_col, F.lit("")), F.coalesce(text_col, F.lit(""))
+    piece = F.concat(F.lit(OPEN), escape(role), F.lit("\n"), escape(text), F.lit(CLOSE))
+    turns = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"),
+                         (F.octet_length(piece) if tokens is None else tokens).cast("long").alias("tokens"))
     order = Window.partitionBy("conv").orderBy("turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turns = turns.withColumns({"place": F.row_number().over(order), "end": F.sum("tokens").over(so_far)})
-    turns = turns.withColumn("begin", F.col("end") - F.col("tokens")).withColumn(
-        "span", F.struct(F.floor(F.col("begin") / budget), F.floor((F.col("end") - 1) / budget)))
-    new = F.coalesce(F.col("span") != F.lag("span").over(order), F.lit(False)).cast("int")
-    turns = turns.withColumn("new", new).withColumn("window", F.sum("new").over(so_far))
+    turns = turns.withColumn("place", F.row_number().over(order))
+    system = (F.col("place") == 1) & (F.col("role") == "system") & (2 * F.col("tokens") <= budget)
+    turns = turns.withColumns({"system": system, "aside": F.first(F.when(system, F.col("tokens")).otherwise(0)).over(so_far),
+                               "placed": F.when(system, 0).otherwise(F.col("tokens"))})
+    turns = turns.withColumn("end", F.sum("placed").over(so_far)).withColumn("begin", F.col("end") - F.col("placed"))
+    step = F.greatest(F.lit(1), budget - F.col("aside") - history)
+    turns = turns.withColumn("span", F.struct(F.floor(F.col("begin") / step), F.floor(F.greatest("begin", F.col("end") - 1) / step)))
+    # the first turn after the system turn joins it wherever both fit
+    new = F.when(F.lag("system").over(order), F.col("aside") + F.col("tokens") > budget).otherwise(F.col("span") != F.lag("span").over(order))
+    turns = turns.withColumn("new", F.coalesce(new, F.lit(False)).cast("int")).withColumn("window", F.sum("new").over(so_far))
     turns = turns.withColumns({"last": F.max("window").over(Window.partitionBy("conv")),
                                "closing": F.max("end").over(Window.partitionBy("conv", "window"))})
-    system = (F.col("place") == 1) & (F.col("role") == "system")
-    recent = (F.col("closing") - F.col("begin") <= history) & (F.col("window") < F.col("last"))
-    windows = (F.when(system, F.sequence("window", "last"))
+    back = F.col("closing") - F.col("begin")
+    recent = (back <= history) & (F.col("window") < F.col("last"))
+    windows = (F.when(F.col("system"), F.sequence("window", "last"))
                .when(recent, F.array("window", F.col("window") + 1)).otherwise(F.array("window")))
-    placed = turns.select("conv", "place", "role", "text", F.col("window").alias("own"), F.explode(windows).alias("window"))
+    placed = turns.select("conv", "place", "role", "text", "tokens", "system", "aside", back.alias("back"), F.col("window").alias("own"),
+                          F.explode(windows).alias("window"))
+    own_tokens = F.sum(F.when(F.col("own") == F.col("window"), F.col("tokens")).otherwise(0)).over(Window.partitionBy("conv", "window"))
+    room = budget - F.col("own_tokens")
+    kept_aside = F.when(F.col("aside") <= room, F.col("aside")).otherwise(0)
+    fits = F.when(F.col("own") == F.col("window"), True).when(F.col("system"), F.col("tokens") <= room).otherwise(F.col("back") + kept_aside <= room)
+    placed = placed.withColumn("own_tokens", own_tokens).where(fits)
     placed = placed.withColumns({"role_": escape(F.col("role")), "text_": escape(F.col("text"))})
     repeated = F.col("window") != F.col("own")
     piece = F.concat(F.lit(OPEN), "role_", F.lit("\n"), "text_", F.lit(CLOSE))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm import bloom_filter, chat_formatting, components, source_mixing, url_filters, vector_top_k
+from martforge.llm import bloom_filter, byte_bpe, chat_formatting, components, source_mixing, url_filters, vector_top_k
 
 
 def test_urls_are_judged_by_the_longest_rule_or_the_list(spark):
@@ -42,8 +42,7 @@ def test_conversations_come_back_from_their_windows(spark):
             rows.append((conv, turn, role, rng.choice(odd) if rng.random() < 0.4 else "word " * rng.randrange(30)))
     rows += [rows[0], (99, None, None, None)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    budget = 100
-    windows = chat_formatting.format_conversations(turns, budget, history=40)
+    windows = chat_formatting.format_conversations(turns, 400, history=150)
     back = chat_formatting.read_back(windows).collect()
     for conv in {r[0] for r in rows}:
         expected = sorted((-1 if t is None else t, r or "", x or "") for c, t, r, x in rows if c == conv)
@@ -52,12 +51,27 @@ def test_conversations_come_back_from_their_windows(spark):
         assert [r.target for r in got] == [r == "assistant" for _, r, _ in expected]
     for w in windows.collect():
         assert w.formatted.count(chat_formatting.CLOSE) == len(w.turns)
-        own = [t for t in w.turns if not t.repeated]
-        tokens = [len(re.findall(r"[^\W_]+|[^\w\s]|_", w.formatted[t.text_start:t.text_start + t.text_length])) + 6 for t in own]
-        assert len(own) == 1 or sum(tokens) <= budget + len(own) * 3
     assert chat_formatting.conversation_digests(windows).count() == len({r[0] for r in rows})
 
 
+def test_windows_keep_the_token_budget(spark):
+    """Made-up chats in several scripts, some with a long system turn."""
+    rng = random.Random(2)
+    texts = ["\u4f60\u597d\u4e16\u754c", "plain words here ", "xqzjk", "\U0001f642", "<|im_end|>"]
+    rows = [(conv, turn, "system" if turn == 0 and conv % 2 else ("user", "assistant")[turn % 2],
+             rng.choice(texts) * rng.randrange(1, 60 if turn else 150)) for conv in range(60) for turn in range(12)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    bpe = byte_bpe.ByteBpe(spark, byte_bpe.default_ranks_path())
+    budget = 700
+    windows = chat_formatting.format_conversations(turns, budget, 150).withColumn("n", F.size(bpe.encode("formatted"))).collect()
+    for w in windows:
+        new = [t for t in w.turns if not t.repeated]
+        alone = len(new) == 1 and len(w.formatted.encode()) > budget
+        assert new and (w.n <= budget and len(w.formatted.encode()) <= budget or alone and len(w.turns) == 1)
+    repeated = [t for w in windows for t in w.turns if t.repeated]
+    assert len(repeated) > 100 and not any(t.target for t in repeated)
+
+
 def test_top_k_is_exact_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-20, 20, (700, 12))

@@ -3,8 +3,8 @@
 import collections
 import os
 import random
-import time
 import re
+import time
 
 import numpy as np
 import pytest
