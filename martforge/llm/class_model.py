@@ -36,8 +36,8 @@ CONTEXT_TASKS = 32
 #: Share of a class's other neighbours in the chance of one that never followed it.
 PRIOR = 1.0
 #: Counted keys that a task holds before it passes them on, and bytes of text that it takes at a time.
-HELD_KEYS = 1 << 20
-TEXT_BYTES = 1 << 20
+HELD_KEYS = 1 << 19
+TEXT_BYTES = 1 << 19
 
 _ENDINGS = 1 << ENDING_BITS
 END = np.int64(np.iinfo(np.int64).max)

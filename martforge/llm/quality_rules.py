@@ -84,11 +84,11 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def measured(docs: DataFrame, id_col: str, text_col: str, stratum_col: str) -> DataFrame:
-    """One row per document: id, stratum and the measures of its text (all 0 for null)."""
+    """One row per document: id, stratum, ``print`` (a hash of its text) and the measures of its text (all 0 for null)."""
     raw = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"),
-                      *[c.alias(name) for name, c in text_measures(text_col).items()])
-    return raw.select("id", "stratum", "of_words.*", "of_lines.*", "n_symbols", "n_capitals").select(
-        "id", "stratum", *[F.col(c).cast("long") for c in MEASURES])
+                      F.xxhash64(text_col).alias("print"), *[c.alias(name) for name, c in text_measures(text_col).items()])
+    return raw.select("id", "stratum", "print", "of_words.*", "of_lines.*", "n_symbols", "n_capitals").select(
+        "id", "stratum", "print", *[F.col(c).cast("long") for c in MEASURES])
 
 
 def cutoffs(good: DataFrame, most_lost: float, doubt: float) -> DataFrame:
@@ -133,7 +133,8 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.withColumn("base_failed", (F.col("n_words") < least_words)
                            | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
     good = labels.where(F.col(good_col) == 1).select(F.col(id_col).alias("id")).distinct()
-    chosen = (cutoffs(docs.where("not base_failed").join(good, "id"), most_lost, doubt)
+    trials = docs.where("not base_failed").join(good, "id").dropDuplicates(["stratum", "print"])  # copies prove nothing new
+    chosen = (cutoffs(trials, most_lost, doubt)
               .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
     broken = F.coalesce(*[F.when(F.expr(f"try_divide({rule.replace(' / ', ', ')})") > F.col("cutoffs")[name], F.lit(name))
                           for name, rule in RULES.items()])

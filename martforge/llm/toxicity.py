@@ -84,8 +84,9 @@ class ToxicityChain:
         share = min(1.0, TRAINING_ROWS / max(1, labels.count()))
         part = F.pmod(F.xxhash64("id", F.lit("training")), F.lit(1 << 20)) < int(share * (1 << 20))
         docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(part)
+        first = F.min(F.struct("id", *categories))  # of texts with the same words, that of the smallest id
         rows = write_intermediate(docs.join(labels, "id").select("id", *categories, word_features("text").alias("features"))
-                                  .dropDuplicates(["features"]), "training")
+                                  .groupBy("features").agg(first.alias("first")).select("first.*", "features"), "training")
         totals = rows.agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
         counts = (rows.select(*categories, F.explode("features").alias("feature")).groupBy("feature")
                   .agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in categories]))

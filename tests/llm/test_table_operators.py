@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm import bloom_filter, byte_bpe, chat_formatting, components, source_mixing, url_filters, vector_top_k
+from martforge.llm import bloom_filter, byte_bpe, chat_formatting, components, row_keys, source_mixing, url_filters, vector_top_k
 
 
 def test_urls_are_judged_by_the_longest_rule_or_the_list(spark):
@@ -131,3 +131,13 @@ def test_components_of_chains_stars_and_pairs(spark):
     edges = spark.createDataFrame([*chain, *star, (500, 400), (500, 500), (400, 500)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 180)}, 400: 400, 500: 400}
+
+
+def test_one_repeated_id_changes_no_other_key(spark):
+    rows = [(i, f"text {i}") for i in range(50)]
+    odd = [(7, "text 7"), (7, "other"), (None, "a"), (None, "a")]
+    keys = lambda rows, parts: sorted(((r.doc_id, r.text, r._row) for r in row_keys.with_row_keys(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()), key=str)
+    found = keys(rows + odd, 3)
+    assert found == keys(odd + rows, 7) and len({k for *_, k in found}) == 54
+    assert {r for r in found if r[0] not in (7, None)} == {r for r in keys(rows, 2) if r[0] != 7}

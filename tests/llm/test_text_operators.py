@@ -116,6 +116,14 @@ def test_measures_match_plain_python(spark):
             len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", t)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_copies_of_a_text_are_one_trial(spark):
+    """3,000 copies of one made-up text prove no more than the text itself."""
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, text if i < 3000 else text + " !" + "#" * 40, "en", 1) for i in range(3001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    assert all(r.kept for r in quality_rules.judge(docs.drop("quality"), docs.select("doc_id", "quality")).collect())
+
+
 def test_cutoffs_need_proof(spark):
     """3,000 good texts without symbols prove a cutoff; 50 do not."""
     good = lambda stratum, n: spark.range(n).selectExpr("id", f"'{stratum}' as stratum", "100L n_words", "500L word_chars", "0L n_symbols",
