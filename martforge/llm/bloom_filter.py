@@ -23,6 +23,15 @@ def _block_and_bits(key: str, blocks: int) -> list[Column]:
             *[bits[i].bitwiseOR(bits[WORDS + i]).alias(f"bits_{i}") for i in range(WORDS)]]
 
 
+def _marked(rows: DataFrame, keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """``rows`` with ``_listed``: false only if the key is certainly not listed."""
+    bloom = (keys.select(*_block_and_bits(key, blocks)).groupBy("block")
+             .agg(*[F.bit_or(f"bits_{i}").alias(f"word_{i}") for i in range(WORDS)]))
+    set_bits = " and ".join(f"word_{i} & bits_{i} = bits_{i}" for i in range(WORDS))
+    return (rows.select("*", *_block_and_bits(key, blocks)).join(F.broadcast(bloom) if blocks <= MOST_SENT else bloom, "block", "left")
+            .select(*rows.columns, F.expr(f"coalesce({set_bits}, false)").alias("_listed")))
+
+
 def maybe_listed(rows: DataFrame, keys: DataFrame, key: str, move_rows: bool = True) -> DataFrame:
     """``rows`` without most of those whose ``key`` is null or not among the distinct ones of ``keys``.
 
@@ -32,8 +41,14 @@ def maybe_listed(rows: DataFrame, keys: DataFrame, key: str, move_rows: bool = T
     blocks = max(1, -(-keys.count() // KEYS_PER_BLOCK))
     if blocks > MOST_SENT and not move_rows:
         return rows
-    bloom = (keys.select(*_block_and_bits(key, blocks)).groupBy("block")
-             .agg(*[F.bit_or(f"bits_{i}").alias(f"word_{i}") for i in range(WORDS)]))
-    set_bits = " and ".join(f"word_{i} & bits_{i} = bits_{i}" for i in range(WORDS))
-    marked = rows.where(F.col(key).isNotNull()).select("*", *_block_and_bits(key, blocks))
-    return marked.join(F.broadcast(bloom) if blocks <= MOST_SENT else bloom, "block").where(set_bits).select(rows.columns)
+    return _marked(rows.where(F.col(key).isNotNull()), keys, key, blocks).where("_listed").drop("_listed")
+
+
+def not_listed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not among the distinct ones of ``keys``, exactly. Up to 4 million keys, only rows that
+    may be listed are moved."""
+    blocks = max(1, -(-keys.count() // KEYS_PER_BLOCK))
+    if blocks > MOST_SENT:
+        return rows.join(keys, key, "left_anti")
+    marked = _marked(rows, keys, key, blocks)
+    return marked.where("NOT _listed").unionByName(marked.where("_listed").join(keys, key, "left_anti").select(marked.columns)).drop("_listed")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.llm.arrow_text import ODD, mix, prefix_sums, small_batches, text_chunks, word_hashes
-from martforge.llm.bloom_filter import maybe_listed
+from martforge.llm.bloom_filter import maybe_listed, not_listed
 from martforge.llm.components import connected_components
 from martforge.session import write_intermediate
 
@@ -236,9 +236,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     keyed = write_intermediate(docs.select("id", set_keys("text", n, percent).alias("k")).select("id", "k.*"), "keys")
     same = ["size", "print_1", "print_2"]
-    first = (keyed.where("size > 0").groupBy(*same)
-             .agg(F.min("id").alias("first"), F.min_by("cells", "id").alias("cells")))
-    spread = first.select(F.col("first").alias("id"), F.explode(F.array_distinct("cells")).alias("cell"))
+    first = keyed.where("size > 0").groupBy(*same).agg(F.min("id").alias("first"))
+    copies = write_intermediate(keyed.select("id", *same).join(first, same).where("id <> first").select("id"), "copies")
+    spread = not_listed(keyed.select("id", "cells"), copies, "id").select("id", F.explode(F.array_distinct("cells")).alias("cell"))
     in_cell = write_intermediate(
         spread.selectExpr("cell", "id", "count(*) over (partition by cell) as n").where("n > 1"), "cells")
     spare = F.element_at(F.array(*map(F.lit, HashRanges(percent).spare)), (F.col("plan") + 1).cast("int"))
@@ -252,7 +252,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = write_intermediate(near.join(central.select("id"), "id", "left_semi")
                               .select("id", ngrams("text", n).alias("grams")), "sets")
     of = _components(members.join(central, "id").select("cell", "id", "central"), sets, percent)
-    first = keyed.where("size > 0").groupBy(*same).agg(F.min("id").alias("first"))
     return (keyed.select("id", *same).join(first, same, "left")
             .join(of, F.col("first") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),

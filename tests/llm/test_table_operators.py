@@ -29,6 +29,7 @@ def test_bloom_filter_loses_no_listed_url(spark, monkeypatch, most_sent):
     urls = spark.range(20_000).select(F.concat(F.lit("h/"), "id").alias("url"))
     assert url_filters.listed(urls, urls.where("url like '%7'")).count() == 2_000
     assert url_filters.listed(urls, urls.where("false")).count() == 0
+    assert bloom_filter.not_listed(urls, urls.where("url like '%7'"), "url").count() == 18_000
 
 
 def test_conversations_come_back_from_their_windows(spark):
