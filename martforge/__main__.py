@@ -11,9 +11,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from martforge.jobs import audits, buyers, cleaning, places, reports, streams, timelines, warehouse
+from martforge.jobs import audits, buyers, cleaning, orders, places, reports, streams, timelines, warehouse
 
-_MODULES = (cleaning, audits, warehouse, reports, buyers, places, timelines, streams)
+_MODULES = (cleaning, audits, warehouse, reports, buyers, orders, places, timelines, streams)
 _HELPERS = {"write_clean_tables", "build_warehouse", "input_fingerprint", "audit_frames",
             "landing_path", "purchases"}
 

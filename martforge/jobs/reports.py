@@ -471,3 +471,20 @@ def freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     share = F.when(F.col("goods_value") > 0,
                    F.col("freight_value").cast("double") / F.col("goods_value").cast("double"))
     return sums.select("customer_state", "goods_value", "freight_value", share.alias("freight_share"))
+
+
+def complaint_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of bad reviews (score 1 or 2), with how much more often they stand in bad reviews than chance has it.
+
+    A review counts once, however often it was delivered, and so does a word within it.
+    """
+    text = ["review_comment_title", "review_comment_message"]
+    reviews = (raw(spark, source_dir, "shop_reviews").where("review_score IS NOT NULL")
+               .select("review_id", "review_score", *text).distinct())
+    found = F.concat(*[F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0)) for c in text])
+    reviews = reviews.select((F.col("review_score") <= 2).alias("bad"), F.array_distinct(F.transform(found, F.lower)).alias("words"))
+    worded = reviews.where(F.size("words") > 0)
+    bad_share = worded.agg(F.count_if("bad") / F.count("*")).scalar()
+    counts = worded.select("bad", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("bad").alias("bad_reviews"), F.count("*").alias("reviews"))
+    return counts.where("bad_reviews > 0").withColumn("lift", F.col("bad_reviews") / F.col("reviews") / bad_share)

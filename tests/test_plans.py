@@ -3,14 +3,14 @@ product, no nested-loop join, for every batch job."""
 
 import pytest
 
-from martforge.jobs import audits, buyers, cleaning, places, reports, timelines, warehouse
+from martforge.jobs import audits, buyers, cleaning, orders, places, reports, timelines, warehouse
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
 
 JOBS = {
     name: getattr(module, name)
-    for module in (cleaning, audits, warehouse, reports, buyers, timelines, places)
+    for module in (cleaning, audits, warehouse, reports, buyers, orders, timelines, places)
     for name in dir(module)
     if not name.startswith("_") and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__

@@ -2,12 +2,12 @@
 
 import pytest
 
-from martforge.jobs import audits, buyers, cleaning, places, reports, timelines, warehouse
+from martforge.jobs import audits, buyers, cleaning, orders, places, reports, timelines, warehouse
 from martforge.jobs.reference_sql import reference_names, reference_sql
 from tests.compare import assert_same_bag, duck
 
 JOBS = {}
-for module in (cleaning, audits, warehouse, reports, buyers, timelines, places):
+for module in (cleaning, audits, warehouse, reports, buyers, orders, timelines, places):
     for name in dir(module):
         JOBS.setdefault(name, getattr(module, name))
 
