@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.llm import bloom_filter, byte_bpe, chat_formatting, components, row_keys, source_mixing, url_filters, vector_top_k
+from martforge.llm import bloom_filter, byte_bpe, chat_formatting, row_keys, source_mixing, url_filters, vector_top_k
+from martforge.operators import components
 
 
 def test_urls_are_judged_by_the_longest_rule_or_the_list(spark):
