@@ -126,26 +126,31 @@ def ngrams(text: Column | str, n: int) -> Column:
     return sets(text)
 
 
-def set_keys(text: Column | str, n: int, percent: int) -> Column:
-    """Size, fingerprint and cell keys of a text's n-gram set."""
-    kind = T.StructType([T.StructField("size", T.LongType()), T.StructField("print_1", T.LongType()),
-                         T.StructField("print_2", T.LongType()), T.StructField("cells", T.ArrayType(T.LongType()))])
+def set_prints(text: Column | str, n: int) -> Column:
+    """Size and fingerprint of a text's n-gram set."""
+    kind = T.StructType([T.StructField(name, T.LongType()) for name in ("size", "print_1", "print_2")])
 
     @F.arrow_udf(kind)
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_batches(batches, 2048):
+            rows = [(len(grams), mix(grams).sum(dtype=np.uint64), mix(grams + ODD).sum(dtype=np.uint64))
+                    for grams in ngram_sets(texts, n)]
+            columns = np.array(rows, np.uint64).reshape(-1, 3).view(np.int64).T
+            yield pa.StructArray.from_arrays([pa.array(c.copy()) for c in columns], kind.names)
+
+    return prints(text)
+
+
+def set_cells(text: Column | str, n: int, percent: int) -> Column:
+    """Cell keys of a text's n-gram set."""
+
+    @F.arrow_udf("array<bigint>")
+    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranges = HashRanges(percent)
         for texts in small_batches(batches, 2048):
-            sizes, prints, cells = [], [], []
-            for grams in ngram_sets(texts, n):
-                sizes.append(len(grams))
-                prints.append((mix(grams).sum(dtype=np.uint64), mix(grams + ODD).sum(dtype=np.uint64)))
-                cells.append(ranges.keys(grams))
-            prints = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
-            yield pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(prints[:, 0].copy()), pa.array(prints[:, 1].copy()), _lists(cells)],
-                ["size", "print_1", "print_2", "cells"])
+            yield _lists([ranges.keys(grams) for grams in ngram_sets(texts, n)])
 
-    return keys(text)
+    return cells(text)
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -234,11 +239,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     be unique whole numbers; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    keyed = write_intermediate(docs.select("id", set_keys("text", n, percent).alias("k")).select("id", "k.*"), "keys")
+    keyed = write_intermediate(docs.select("id", set_prints("text", n).alias("k")).select("id", "k.*"), "prints")
     same = ["size", "print_1", "print_2"]
     first = keyed.where("size > 0").groupBy(*same).agg(F.min("id").alias("first"))
     copies = write_intermediate(keyed.select("id", *same).join(first, same).where("id <> first").select("id"), "copies")
-    spread = not_listed(keyed.select("id", "cells"), copies, "id").select("id", F.explode(F.array_distinct("cells")).alias("cell"))
+    # cells take as much room as the texts, so they are worked out where they are needed and not stored
+    spread = (not_listed(docs, copies, "id").select("id", set_cells("text", n, percent).alias("cells"))
+              .select("id", F.explode(F.array_distinct("cells")).alias("cell")))
     in_cell = write_intermediate(
         spread.selectExpr("cell", "id", "count(*) over (partition by cell) as n").where("n > 1"), "cells")
     spare = F.element_at(F.array(*map(F.lit, HashRanges(percent).spare)), (F.col("plan") + 1).cast("int"))
