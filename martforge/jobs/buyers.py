@@ -136,11 +136,15 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
                      "product_category_name", "seller_state", "product_counter",
                      (F.col("price") * F.col("product_counter")).alias("value")))
     calendar, category, state = ["year", "quarter", "month"], "product_category_name", "seller_state"
-    levels = [[*calendar[:depth], *some] for depth in range(4) for some in ([], [category], [state], [category, state])]
+    # an order has one month, so orders counted by month add up to those of longer periods
+    monthly = sales.groupingSets([[*calendar, *some] for some in ([], [category], [state], [category, state])],
+                                 *calendar, category, state).agg(
+        (F.grouping(category) == 0).alias("by_category"), (F.grouping(state) == 0).alias("by_state"),
+        F.sum("product_counter").alias("units"), F.sum("value").alias("value"), F.count_distinct("order_id").alias("orders"))
+    kinds = ["by_category", category, "by_state", state]
     level = (F.when(F.grouping("month") == 0, "month").when(F.grouping("quarter") == 0, "quarter")
              .when(F.grouping("year") == 0, "year").otherwise("all"))
-    totals = sales.groupingSets(levels, *calendar, category, state).agg(
-        level.alias("time_level"), (F.grouping(category) == 0).alias("by_category"), (F.grouping(state) == 0).alias("by_state"),
-        F.sum("product_counter").cast("long").alias("units"),
-        F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("goods_value"), F.count_distinct("order_id").alias("orders"))
+    totals = monthly.groupingSets([[*kinds, *calendar[:depth]] for depth in range(4)], *kinds, *calendar).agg(
+        level.alias("time_level"), F.sum("units").cast("long").alias("units"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("goods_value"), F.sum("orders").alias("orders"))
     return totals.select("time_level", *calendar, "by_category", category, "by_state", state, "units", "goods_value", "orders")

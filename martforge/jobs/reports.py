@@ -3,7 +3,7 @@ the raw extract."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import parse_datetime_text
@@ -217,24 +217,19 @@ def customer_zip_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def cleaning_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows entering and leaving each cleaning step, in order, per table.
 
-    Review steps are counted in one pass over the deduplicated reviews; the geolocation
-    steps count checkpointed intermediate tables; the one-step tables count their input
-    and output.
+    Review steps are counted in one pass over the deduplicated reviews. Of the other tables, the input and the
+    result of each step are counted once; what leaves a step enters the next one.
     """
     clean = cleaned(spark, source_dir)
-    raw_tables = clean.raw
-    parts = [plan.review_step_counts(raw_tables["shop_reviews"], clean["orders"])
-             .select(F.lit("reviews").alias("table_name"), "*")]
-    for table in ("orders", "items", "geolocation", "translation"):
-        previous = clean.inputs[table]
-        for i, (step, df) in enumerate(clean.steps[table], start=1):
-            n_out = df.agg(F.count(F.lit(1))).scalar()
-            parts.append(previous.agg(F.count(F.lit(1)).alias("rows_in")).select(
-                F.lit(table).alias("table_name"), F.lit(step).alias("step"),
-                F.lit(i).alias("step_no"), "rows_in", n_out.alias("rows_out")))
-            previous = df
-    return _union(parts).select("table_name", "step", F.col("step_no").cast("int"), "rows_in",
-                                "rows_out")
+    inputs, steps = clean.inputs, clean.steps
+    counts = [df.agg(F.count("*").alias("rows_out"))
+              .select(F.lit(table).alias("table_name"), F.lit(step).alias("step"), F.lit(i).alias("step_no"), "rows_out")
+              for table in ("orders", "items", "geolocation", "translation")
+              for i, (step, df) in enumerate([("input", inputs[table]), *steps[table]])]
+    before = F.lag("rows_out").over(Window.partitionBy("table_name").orderBy("step_no"))
+    reviews = plan.review_step_counts(clean.raw["shop_reviews"], clean["orders"]).select(F.lit("reviews").alias("table_name"), "*")
+    return (_union(counts).withColumn("rows_in", before).where("step_no > 0").unionByName(reviews)
+            .select("table_name", "step", F.col("step_no").cast("int"), "rows_in", "rows_out"))
 
 
 # The references between raw tables: (child table, child column, parent table, parent column).

@@ -51,11 +51,16 @@ def stream_clean_orders(spark: SparkSession, source_dir: str,
 
 def stream_collapse_items(spark: SparkSession, source_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain collapsed item counters as raw item files arrive; returns the table."""
+    """Maintain collapsed item counters as raw item files arrive; returns the table.
+
+    Each run folds finished updates into a snapshot beside their log, so the next one reads only newer updates."""
     path, items = _source(spark, source_dir, "shop_order_items", max_files_per_trigger)
     log, checkpoint = _locations(spark, "items_updates", path)
     streams.stream_collapse_items(items, log, checkpoint)
-    return streams.current_items(spark, log)
+    folder, digest = log.removesuffix("/data"), log.split("/")[-2]
+    snapshots = TableStore(spark, f"{STREAM_DB}_{digest}", folder)
+    streams.compact_items(spark, log, snapshots)
+    return streams.current_items(spark, log, snapshots)
 
 
 def stream_dedupe_reviews(spark: SparkSession, source_dir: str,

@@ -288,12 +288,14 @@ class CleanTables:
                                self.raw["shop_sellers"], self.materialize)
         return self._once("places", build)
 
-    def _zip_key_step(self) -> tuple[str, DataFrame]:
-        """The zip-only backfill, for the loss report. After the location backfill it can add
-        nothing: either every zip is present, or a NULL zip blocks all additions."""
-        places = self._places()[-1][1]
+    def _places_to_report(self) -> list[tuple[str, DataFrame]]:
+        """The geolocation steps and the zip-only backfill, for the loss report. After the location
+        backfill the latter can add nothing: either every zip is present, or a NULL zip blocks all
+        additions. It reads its input several times, so that is stored."""
+        *before, (name, places) = self._places()
+        places = _cut(places, self.materialize)
         sell, cust = zip_key_backfill(places, self.raw["shop_customers"], self.raw["shop_sellers"])
-        return "backfill_zip_keys", append_rows(append_rows(places, sell), cust)
+        return [*before, (name, places), ("backfill_zip_keys", append_rows(append_rows(places, sell), cust))]
 
     def _reviews(self) -> list[tuple[str, DataFrame]]:
         return self._once("reviews", lambda: review_steps(self.raw["shop_reviews"], self["orders"]))
@@ -333,7 +335,7 @@ class CleanTables:
             "orders": [("delete_inconsistent_orders", self["orders"])],
             "items": [("collapse_items", self["items"])],
             "reviews": self._reviews(),
-            "geolocation": [*self._places(), self._zip_key_step()],
+            "geolocation": self._once("reported places", self._places_to_report),
             "translation": [("backfill_categories", self._translation())],
         }
 

@@ -147,12 +147,14 @@ def compact_items(spark: SparkSession, update_log: str, snapshots) -> None:
 
     The snapshot records the last micro-batch it includes, so later reads combine it with
     newer log partitions only. The newest micro-batch may still be being written, so it is left
-    to the next snapshot. Old log partitions and snapshots are left in place.
+    to the next snapshot. Without other new micro-batches there is nothing to do. Old log partitions
+    and snapshots are left in place.
     """
     batch = F.col("batch_id").cast("long")
     log = spark.read.parquet(update_log)
     upto = log.where(batch < log.agg(F.max(batch)).scalar()).agg(F.max(batch)).first()[0]
-    if upto is None:
+    last = snapshots.latest(SNAPSHOT_TABLE)
+    if upto is None or last is not None and int(last.fingerprint) >= upto:
         return
     current = _items_with_batch(spark, update_log, snapshots).where(F.col("batch_id") <= upto)
     snapshots.write(current, SNAPSHOT_TABLE, fingerprint=str(upto))

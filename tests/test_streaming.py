@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from martforge.jobs import streams as stream_jobs
 from martforge.jobs.common import cleaned, raw
 from martforge.operators.grouping import dedupe
 from martforge.operators.membership import delete_orphans
@@ -94,6 +95,20 @@ def test_item_counters_compact_into_snapshots(spark, odd_dir, tmp_path):
     assert same_bag(streams.current_items(spark, log), expected)
 
 
+def test_item_job_reads_only_updates_after_its_snapshot(spark, odd_dir, tmp_path, monkeypatch):
+    source = str(tmp_path / "shop")
+    snapshots = []
+    compact = streams.compact_items
+    monkeypatch.setattr(streams, "compact_items", lambda *args: (compact(*args), snapshots.append(args[2].latest(streams.SNAPSHOT_TABLE))))
+    for part in [*land(spark, odd_dir, "shop_order_items"), None]:  # the last run finds nothing new
+        if part is not None:
+            part.coalesce(1).write.mode("append").parquet(f"{source}/shop_order_items.parquet")
+        items = stream_jobs.stream_collapse_items(spark, source)
+    assert same_bag(items, cleaned(spark, odd_dir)["items"])
+    assert [s and int(s.fingerprint) for s in snapshots] == [None, 0, 1, 2, 2]
+    assert snapshots[-1].path == snapshots[-2].path
+
+
 def test_unpaid_orders_leave_when_their_payment_arrives(spark, odd_dir, tmp_path):
     landing, log, cp = str(tmp_path / "landing"), str(tmp_path / "log"), str(tmp_path / "cp")
     orders, payments = land(spark, odd_dir, "shop_orders"), land(spark, odd_dir, "shop_payments")
