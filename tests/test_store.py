@@ -108,3 +108,10 @@ def test_a_cluster_needs_a_shared_warehouse(master, folder, fits):
     else:
         with pytest.raises(ValueError, match="shared storage"):
             shared_warehouse(session)
+
+
+@pytest.mark.parametrize("master,folder", [("spark://cluster:7077", "hdfs://names/kept/warehouse"), ("local-cluster[2,1,1024]", "hdfs://names/kept/warehouse"),
+                                           ("local[4]", f"file:{os.getcwd()}/spark-warehouse")])
+def test_a_cluster_without_a_warehouse_uses_its_checkpoint_folder(master, folder):
+    conf = {"spark.sql.warehouse.dir": f"file:{os.getcwd()}/spark-warehouse", "spark.checkpoint.dir": "hdfs://names/kept/"}
+    assert shared_warehouse(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master))) == folder
