@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from martforge.jobs import warehouse
+from martforge.jobs import cleaning, warehouse
 
 #: Each job with a folder that it writes.
 WRITERS = [
     (warehouse.build_star_schema, "shop_dwh.db/fact_sales"),
+    (cleaning.backfill_categories, "shop_oltp.db/translation"),
 ]
 
 
