@@ -10,6 +10,7 @@ from martforge.jobs import cleaning, warehouse
 WRITERS = [
     (warehouse.build_star_schema, "shop_dwh.db/fact_sales"),
     (cleaning.backfill_categories, "shop_oltp.db/translation"),
+    (cleaning.backfill_locations, "shop_oltp.db/geolocation_backfilled"),
 ]
 
 
