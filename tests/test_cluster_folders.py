@@ -11,6 +11,7 @@ WRITERS = [
     (warehouse.build_star_schema, "shop_dwh.db/fact_sales"),
     (cleaning.backfill_categories, "shop_oltp.db/translation"),
     (cleaning.backfill_locations, "shop_oltp.db/geolocation_backfilled"),
+    (cleaning.backfill_zip_keys, "shop_oltp.db/geolocation_zip_backfilled"),
 ]
 
 
