@@ -14,6 +14,7 @@ WRITERS = [
     (cleaning.backfill_zip_keys, "shop_oltp.db/geolocation_zip_backfilled"),
     (cleaning.clean_all_tables, "shop_oltp.db/translation"),
     (cleaning.clean_order_items, "shop_oltp.db/items"),
+    (cleaning.clean_orders, "shop_oltp.db/orders"),
 ]
 
 
