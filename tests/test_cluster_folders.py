@@ -15,6 +15,7 @@ WRITERS = [
     (cleaning.clean_all_tables, "shop_oltp.db/translation"),
     (cleaning.clean_order_items, "shop_oltp.db/items"),
     (cleaning.clean_orders, "shop_oltp.db/orders"),
+    (cleaning.clean_payments, "shop_oltp.db/payments"),
 ]
 
 
