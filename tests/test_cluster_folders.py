@@ -16,6 +16,7 @@ WRITERS = [
     (cleaning.clean_order_items, "shop_oltp.db/items"),
     (cleaning.clean_orders, "shop_oltp.db/orders"),
     (cleaning.clean_payments, "shop_oltp.db/payments"),
+    (cleaning.clean_places, "shop_oltp.db/geolocation"),
 ]
 
 
