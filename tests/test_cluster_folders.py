@@ -17,6 +17,7 @@ WRITERS = [
     (cleaning.clean_orders, "shop_oltp.db/orders"),
     (cleaning.clean_payments, "shop_oltp.db/payments"),
     (cleaning.clean_places, "shop_oltp.db/geolocation"),
+    (cleaning.clean_reviews, "shop_oltp.db/reviews"),
 ]
 
 
