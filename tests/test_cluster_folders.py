@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from martforge.jobs import cleaning, warehouse
+from martforge.jobs import buyers, cleaning, warehouse
 
 #: Each job with a folder that it writes.
 WRITERS = [
@@ -18,6 +18,7 @@ WRITERS = [
     (cleaning.clean_payments, "shop_oltp.db/payments"),
     (cleaning.clean_places, "shop_oltp.db/geolocation"),
     (cleaning.clean_reviews, "shop_oltp.db/reviews"),
+    (buyers.customer_address_history, "shop_dwh.db/customer_addresses"),
 ]
 
 
