@@ -20,6 +20,7 @@ WRITERS = [
     (cleaning.clean_reviews, "shop_oltp.db/reviews"),
     (buyers.customer_address_history, "shop_dwh.db/customer_addresses"),
     (warehouse.dim_customers, "shop_dwh.db/dim_customers"),
+    (warehouse.dim_orders, "shop_dwh.db/dim_orders"),
 ]
 
 
