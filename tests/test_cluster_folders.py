@@ -21,6 +21,7 @@ WRITERS = [
     (buyers.customer_address_history, "shop_dwh.db/customer_addresses"),
     (warehouse.dim_customers, "shop_dwh.db/dim_customers"),
     (warehouse.dim_orders, "shop_dwh.db/dim_orders"),
+    (warehouse.dim_products, "shop_dwh.db/dim_products"),
 ]
 
 
