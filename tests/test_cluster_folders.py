@@ -22,6 +22,7 @@ WRITERS = [
     (warehouse.dim_customers, "shop_dwh.db/dim_customers"),
     (warehouse.dim_orders, "shop_dwh.db/dim_orders"),
     (warehouse.dim_products, "shop_dwh.db/dim_products"),
+    (warehouse.dim_sellers, "shop_dwh.db/dim_sellers"),
 ]
 
 
