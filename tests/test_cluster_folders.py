@@ -23,6 +23,7 @@ WRITERS = [
     (warehouse.dim_orders, "shop_dwh.db/dim_orders"),
     (warehouse.dim_products, "shop_dwh.db/dim_products"),
     (warehouse.dim_sellers, "shop_dwh.db/dim_sellers"),
+    (warehouse.fact_sales, "shop_dwh.db/fact_sales"),
 ]
 
 
