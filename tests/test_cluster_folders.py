@@ -24,6 +24,7 @@ WRITERS = [
     (warehouse.dim_products, "shop_dwh.db/dim_products"),
     (warehouse.dim_sellers, "shop_dwh.db/dim_sellers"),
     (warehouse.fact_sales, "shop_dwh.db/fact_sales"),
+    (warehouse.empty_warehouse_schema, "shop_dwh_schema.db/fact_sales"),
 ]
 
 
