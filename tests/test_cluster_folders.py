@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from martforge.jobs import buyers, cleaning, warehouse
+from martforge.jobs import buyers, cleaning, orders, warehouse
 
 #: Each job with a folder that it writes.
 WRITERS = [
@@ -25,6 +25,7 @@ WRITERS = [
     (warehouse.dim_sellers, "shop_dwh.db/dim_sellers"),
     (warehouse.fact_sales, "shop_dwh.db/fact_sales"),
     (warehouse.empty_warehouse_schema, "shop_dwh_schema.db/fact_sales"),
+    (orders.order_documents, "order_documents"),
 ]
 
 
