@@ -26,6 +26,7 @@ WRITERS = [
     (warehouse.fact_sales, "shop_dwh.db/fact_sales"),
     (warehouse.empty_warehouse_schema, "shop_dwh_schema.db/fact_sales"),
     (orders.order_documents, "order_documents"),
+    (cleaning.quarantine_rejected_rows, "shop_oltp.db/rejected_rows"),
 ]
 
 
