@@ -27,6 +27,7 @@ WRITERS = [
     (warehouse.empty_warehouse_schema, "shop_dwh_schema.db/fact_sales"),
     (orders.order_documents, "order_documents"),
     (cleaning.quarantine_rejected_rows, "shop_oltp.db/rejected_rows"),
+    (warehouse.rebuild_after_stop, "shop_dwh.db/fact_sales"),
 ]
 
 
