@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from martforge.jobs import buyers, cleaning, orders, warehouse
+from martforge.jobs import buyers, cleaning, orders, streams, warehouse
 
 #: Each job with a folder that it writes.
 WRITERS = [
@@ -28,6 +28,7 @@ WRITERS = [
     (orders.order_documents, "order_documents"),
     (cleaning.quarantine_rejected_rows, "shop_oltp.db/rejected_rows"),
     (warehouse.rebuild_after_stop, "shop_dwh.db/fact_sales"),
+    (streams.stream_collapse_items, "shop_streams.db/items_updates"),
 ]
 
 
