@@ -29,6 +29,7 @@ WRITERS = [
     (cleaning.quarantine_rejected_rows, "shop_oltp.db/rejected_rows"),
     (warehouse.rebuild_after_stop, "shop_dwh.db/fact_sales"),
     (streams.stream_collapse_items, "shop_streams.db/items_updates"),
+    (streams.stream_clean_orders, "shop_streams.db/orders"),
 ]
 
 
