@@ -47,3 +47,22 @@ def cluster(spark, monkeypatch, tmp_path):
 def test_tables_go_to_the_shared_folder(cluster, sf0001, tmp_path, job, folder):
     assert job(cluster, sf0001).columns
     assert os.listdir(tmp_path / "warehouse" / folder)
+
+
+@pytest.fixture
+def cluster_by_context(cluster, monkeypatch, tmp_path):
+    """The same cluster where only ``setCheckpointDir`` names the shared folder."""
+    get, context = type(cluster.conf).get, cluster.sparkContext
+    monkeypatch.setattr(type(cluster.conf), "get", lambda conf, key, *default: default[0] if key == "spark.checkpoint.dir" else get(conf, key, *default))
+    before = context.getCheckpointDir()
+    context.setCheckpointDir(str(tmp_path))
+    yield cluster
+    context.setCheckpointDir(os.path.dirname(before))
+
+
+@pytest.mark.parametrize("job", [
+    cleaning.backfill_categories,
+], ids=lambda job: job.__name__)
+def test_tables_go_to_the_folder_set_on_the_context(cluster_by_context, sf0001, tmp_path, job):
+    assert job(cluster_by_context, sf0001).columns
+    assert os.listdir(tmp_path / "warehouse" / dict(WRITERS)[job])

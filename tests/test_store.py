@@ -102,7 +102,8 @@ def test_build_resumes_and_matches_uninterrupted(spark, sf0001, tmp_path):
     ("spark://cluster:7077", "file:/mnt/shared/spark-warehouse", True),
     ("yarn", "hdfs://names/warehouse/", True)])
 def test_a_cluster_needs_a_shared_warehouse(master, folder, fits):
-    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=SimpleNamespace(master=master))
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": folder}, sparkContext=context)
     if fits:
         assert shared_warehouse(session) == folder.rstrip("/")
     else:
