@@ -77,6 +77,7 @@ def cluster_by_context(cluster, monkeypatch, tmp_path):
     warehouse.dim_sellers,
     warehouse.fact_sales,
     warehouse.empty_warehouse_schema,
+    orders.order_documents,
 ], ids=lambda job: job.__name__)
 def test_tables_go_to_the_folder_set_on_the_context(cluster_by_context, sf0001, tmp_path, job):
     assert job(cluster_by_context, sf0001).columns
