@@ -81,6 +81,7 @@ def cluster_by_context(cluster, monkeypatch, tmp_path):
     cleaning.quarantine_rejected_rows,
     warehouse.rebuild_after_stop,
     streams.stream_collapse_items,
+    streams.stream_clean_orders,
 ], ids=lambda job: job.__name__)
 def test_tables_go_to_the_folder_set_on_the_context(cluster_by_context, sf0001, tmp_path, job):
     assert job(cluster_by_context, sf0001).columns
